@@ -125,21 +125,34 @@ class Sweep:
     every class present has a group holding it (even-odd per group).
     """
 
-    def __init__(self, groups: Sequence[Group], classes: Sequence[int] | None = None):
-        groups = [[np.asarray(r, dtype=float).reshape(-1, 2) for r in g] for g in groups]
+    def __init__(self, groups: Sequence[Group], classes: Sequence[int] | None = None, edges=None):
         if classes is None:
-            classes = [0] * len(groups)
+            classes = [0] * (len(groups) if edges is None else len(edges))
         self.n_classes = (max(classes) + 1) if len(classes) else 0
         self.empty = True
-        allv = [r for g in groups for r in g if len(r)]
-        if not allv or self.n_classes == 0:
-            return
-        stacked = np.vstack(allv)
-        self.origin = (float(stacked[:, 0].min()), float(stacked[:, 1].min()))
-        table = _edge_table(groups, classes, self.origin)
-        if table is None:
-            return
-        x0, y0, x1, y1, g, c = table
+        if edges is not None:
+            # raw edge sets per group; vertical edges may be missing (trapezoids)
+            edges = [np.asarray(e, dtype=float).reshape(-1, 4) for e in edges]
+            if self.n_classes == 0 or not any(len(e) for e in edges):
+                return
+            allp = np.vstack([e for e in edges if len(e)])
+            self.origin = (float(min(allp[:, 0].min(), allp[:, 2].min())), float(min(allp[:, 1].min(), allp[:, 3].min())))
+            o = np.array([self.origin[0], self.origin[1], self.origin[0], self.origin[1]])
+            cat = np.vstack([e - o for e in edges if len(e)])
+            x0, y0, x1, y1 = cat[:, 0], cat[:, 1], cat[:, 2], cat[:, 3]
+            g = np.concatenate([np.full(len(e), k, dtype=np.int64) for k, e in enumerate(edges) if len(e)])
+            c = np.asarray(classes, dtype=np.int64)[g]
+        else:
+            groups = [[np.asarray(r, dtype=float).reshape(-1, 2) for r in g] for g in groups]
+            allv = [r for g in groups for r in g if len(r)]
+            if not allv or self.n_classes == 0:
+                return
+            stacked = np.vstack(allv)
+            self.origin = (float(stacked[:, 0].min()), float(stacked[:, 1].min()))
+            table = _edge_table(groups, classes, self.origin)
+            if table is None:
+                return
+            x0, y0, x1, y1, g, c = table
         # x-range where every class has some extent
         lo, hi = -np.inf, np.inf
         for k in range(self.n_classes):
@@ -211,6 +224,41 @@ class Sweep:
         w = (self.xb - self.xa)[self.s[k]]
         return float(np.sum(gap * w))
 
+    def trapezoid_edges(self) -> np.ndarray:
+        """Non-vertical boundary edges of the covered region as counter-clockwise trapezoids.
+
+        Covered cells of a slab are merged where they stack; each run gives a
+        bottom edge (left to right) and a top edge (right to left), in the
+        sweep's original coordinates.  Their winding number is the covered
+        region's indicator, which :func:`overlap_areas_oriented` needs.
+        """
+        if self.empty:
+            return np.empty((0, 4))
+        n = len(self.s)
+        has_next = np.zeros(n, dtype=bool)
+        has_next[:-1] = self.s[1:] == self.s[:-1]
+        cov = self.inside & has_next
+        prev_cov = np.zeros(n, dtype=bool)
+        prev_cov[1:] = cov[:-1] & (self.s[1:] == self.s[:-1])
+        # a run starts at k when cell k is covered and the one below is not;
+        # it ends at crossing j+1 where cell j is covered and cell j+1 is not
+        starts = np.nonzero(cov & ~prev_cov)[0]
+        next_cov = np.zeros(n, dtype=bool)
+        next_cov[:-1] = cov[1:] & has_next[:-1]
+        ends = np.nonzero(cov & ~next_cov)[0] + 1
+        sl = self.s[starts]
+        xa, xb = self.xa[sl], self.xb[sl]
+        lo_e, hi_e = self.e[starts], self.e[ends]
+        ox, oy = self.origin
+        bl, br = self._y_at(lo_e, xa) + oy, self._y_at(lo_e, xb) + oy
+        tl, tr = self._y_at(hi_e, xa) + oy, self._y_at(hi_e, xa * 0 + xb) + oy
+        bottom = np.column_stack([xa + ox, bl, xb + ox, br])
+        right = np.column_stack([xb + ox, br, xb + ox, tr])
+        top = np.column_stack([xb + ox, tr, xa + ox, tl])
+        left = np.column_stack([xa + ox, tl, xa + ox, bl])
+        # vertical sides add nothing to areas or ray tests but keep distances right
+        return np.vstack([bottom, right, top, left])
+
     def _y_at(self, edges, xs):
         return self.y0[edges] + (xs - self.x0[edges]) * self.slope[edges]
 
@@ -557,3 +605,251 @@ def valid_topology(polygons) -> tuple[float, int]:
         if rings:
             area += abs(signed_area(close_ring(rings[0]))) - sum(abs(signed_area(close_ring(h))) for h in rings[1:])
     return area, len([p for p in polygons if len(p)])
+
+
+# ---------------------------------------------------------------------------
+# Vectorised paths for many pairs at once
+# ---------------------------------------------------------------------------
+
+def _contact_matrix(a: np.ndarray, b: np.ndarray, tol: float = 1e-9) -> np.ndarray:
+    """Boolean matrix: segment a[i] meets segment b[j] (closed segments).
+
+    Segments are rows (x0, y0, x1, y1) in coordinates near the origin.
+    """
+    ax0, ay0, ax1, ay1 = (a[:, k][:, None] for k in range(4))
+    bx0, by0, bx1, by1 = (b[:, k][None, :] for k in range(4))
+
+    def orient(px, py, qx, qy, rx, ry):
+        return (qx - px) * (ry - py) - (qy - py) * (rx - px)
+
+    d1 = orient(bx0, by0, bx1, by1, ax0, ay0)
+    d2 = orient(bx0, by0, bx1, by1, ax1, ay1)
+    d3 = orient(ax0, ay0, ax1, ay1, bx0, by0)
+    d4 = orient(ax0, ay0, ax1, ay1, bx1, by1)
+    la = np.hypot(ax1 - ax0, ay1 - ay0)
+    lb = np.hypot(bx1 - bx0, by1 - by0)
+    eps = tol * (1.0 + la * lb)
+    proper = (((d1 > eps) & (d2 < -eps)) | ((d1 < -eps) & (d2 > eps))) & (
+        ((d3 > eps) & (d4 < -eps)) | ((d3 < -eps) & (d4 > eps)))
+
+    def within(px, py, qx, qy, rx, ry):
+        return (np.minimum(px, qx) - tol <= rx) & (rx <= np.maximum(px, qx) + tol) & (
+            np.minimum(py, qy) - tol <= ry) & (ry <= np.maximum(py, qy) + tol)
+
+    touch = ((np.abs(d1) <= eps) & within(bx0, by0, bx1, by1, ax0, ay0)) | (
+        (np.abs(d2) <= eps) & within(bx0, by0, bx1, by1, ax1, ay1)) | (
+        (np.abs(d3) <= eps) & within(ax0, ay0, ax1, ay1, bx0, by0)) | (
+        (np.abs(d4) <= eps) & within(ax0, ay0, ax1, ay1, bx1, by1))
+    return proper | touch
+
+
+def ring_self_contact_fast(r: np.ndarray) -> bool:
+    """Vectorised: a closed ring crosses or touches itself other than at shared vertices
+    of neighbouring edges, or folds back onto itself."""
+    r = close_ring(dedupe_consecutive(close_ring(r)))
+    n = len(r) - 1
+    if n < 3:
+        return False
+    o = r.min(axis=0)
+    rr = r - o
+    segs = np.hstack([rr[:-1], rr[1:]])
+    m = _contact_matrix(segs, segs)
+    i, j = np.triu_indices(n, k=2)
+    keep = ~((i == 0) & (j == n - 1))
+    if np.any(m[i[keep], j[keep]]):
+        return True
+    d = np.diff(rr, axis=0)
+    nxt = np.roll(d, -1, axis=0)
+    cross = d[:, 0] * nxt[:, 1] - d[:, 1] * nxt[:, 0]
+    dot = d[:, 0] * nxt[:, 0] + d[:, 1] * nxt[:, 1]
+    scale = 1e-12 * (np.hypot(d[:, 0], d[:, 1]) * np.hypot(nxt[:, 0], nxt[:, 1]))
+    return bool(np.any((np.abs(cross) <= scale) & (dot < 0)))
+
+
+def fast_validity(polygons) -> dict[str, bool]:
+    """Same reasons as :func:`validity_reasons`, with vectorised edge tests.
+
+    Expensive exact checks (areas of unions) run only when a cheap test
+    finds contact between rings or parts.
+    """
+    reasons: dict[str, bool] = {}
+    parts = []
+    for part in polygons:
+        rings = [close_ring(dedupe_consecutive(np.asarray(r, dtype=float).reshape(-1, 2))) for r in part]
+        rings = [r for r in rings if len(r)]
+        if rings:
+            parts.append(rings)
+    if not parts:
+        return reasons
+    o = np.vstack([r for p in parts for r in p]).min(axis=0)
+    parts = [[r - o for r in p] for p in parts]
+    for rings in parts:
+        for r in rings:
+            if len(r) < 4:
+                reasons["collapsed"] = True
+            elif ring_self_contact_fast(r):
+                reasons["self_crossing"] = True
+                if even_odd_area([r]) <= 1e-12 * (1 + np.ptp(r[:, 0]) * np.ptp(r[:, 1])):
+                    reasons["collapsed"] = True
+            elif abs(signed_area(r)) <= 1e-12 * (1 + np.ptp(r[:, 0]) * np.ptp(r[:, 1])):
+                reasons["collapsed"] = True
+        shell, holes = rings[0], rings[1:]
+        if holes:
+            sseg = _segments([shell])
+            for h_i, h in enumerate(holes):
+                if not (_point_in_ring(h[0], shell) or _point_in_ring(0.5 * (h[0] + h[1]), shell)):
+                    reasons["ring_crossing"] = True
+                elif np.any(_contact_matrix(_segments([h]), sseg)):
+                    if even_odd_area([shell, h]) < abs(signed_area(shell)) - abs(signed_area(h)) - 1e-9 * (
+                            1 + abs(signed_area(shell))):
+                        reasons["ring_crossing"] = True
+                for other in holes[h_i + 1:]:
+                    if _point_in_ring(other[0], h) or _point_in_ring(h[0], other):
+                        reasons["ring_crossing"] = True
+    if len(parts) > 1:
+        segs = [_segments(p) for p in parts]
+        suspect = False
+        for a in range(len(parts)):
+            for b in range(a + 1, len(parts)):
+                if np.any(_contact_matrix(segs[a], segs[b])) or _point_in_ring(parts[a][0][0], parts[b][0]) or \
+                        _point_in_ring(parts[b][0][0], parts[a][0]):
+                    suspect = True
+        if suspect:
+            areas = [Sweep([p]).area() for p in parts]
+            union = Sweep(parts).area()
+            if sum(areas) - union > 1e-9 * (1.0 + sum(areas)):
+                reasons["overlapping_parts"] = True
+    return reasons
+
+
+def oriented_edges(polygons) -> np.ndarray:
+    """Edges (x0, y0, x1, y1) of a valid polygon with shells counter-clockwise and holes clockwise."""
+    out = []
+    for part in polygons:
+        for k, r in enumerate(part):
+            r = close_ring(np.asarray(r, dtype=float).reshape(-1, 2))
+            if len(r) < 4:
+                continue
+            sa = signed_area(r)
+            if (k == 0 and sa < 0) or (k > 0 and sa > 0):
+                r = r[::-1]
+            out.append(np.hstack([r[:-1], r[1:]]))
+    return np.vstack(out) if out else np.empty((0, 4))
+
+
+def overlap_areas_oriented(pair_idx_a, ea, pair_idx_b, eb, n_pairs: int) -> np.ndarray:
+    """Intersection areas of many pairs of oriented regions at once.
+
+    ``ea`` / ``eb`` hold edges (x0, y0, x1, y1) in local coordinates, and
+    ``pair_idx_*`` the pair each edge belongs to; each side of a pair is a
+    region whose counter-clockwise winding number is its indicator (a valid
+    polygon with shells counter-clockwise and holes clockwise, or a convex
+    polygon).  For every edge pair e, f whose x-ranges overlap by w > 0, with
+    u and v the height differences of e over f at the two ends of the overlap::
+
+        m(u, v) = (|u| + |v|) / 2             if u·v >= 0
+                  (u² + v²) / (2 (|u| + |v|))  otherwise
+        area    = -1/2 Σ sgn(Δx_e) sgn(Δx_f) w m(u, v)
+    """
+    out = np.zeros(n_pairs)
+    if not len(ea) or not len(eb):
+        return out
+    # group edges per pair and form all same-pair combinations
+    oa = np.argsort(pair_idx_a, kind="stable")
+    ob = np.argsort(pair_idx_b, kind="stable")
+    pa_, ea = pair_idx_a[oa], ea[oa]
+    pb_, eb = pair_idx_b[ob], eb[ob]
+    ca = np.bincount(pa_, minlength=n_pairs)
+    cb = np.bincount(pb_, minlength=n_pairs)
+    sa = np.concatenate([[0], np.cumsum(ca)[:-1]])
+    sb = np.concatenate([[0], np.cumsum(cb)[:-1]])
+    # drop vertical edges first: they add nothing
+    counts = ca * cb
+    total = int(counts.sum())
+    if total == 0:
+        return out
+    pair = np.repeat(np.arange(n_pairs), counts)
+    within = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
+    cbp = cb[pair]
+    ia = sa[pair] + within // np.maximum(cbp, 1)
+    ib = sb[pair] + within % np.maximum(cbp, 1)
+    e, f = ea[ia], eb[ib]
+    exl, exr = np.minimum(e[:, 0], e[:, 2]), np.maximum(e[:, 0], e[:, 2])
+    fxl, fxr = np.minimum(f[:, 0], f[:, 2]), np.maximum(f[:, 0], f[:, 2])
+    lo, hi = np.maximum(exl, fxl), np.minimum(exr, fxr)
+    ok = (hi > lo) & (e[:, 2] != e[:, 0]) & (f[:, 2] != f[:, 0])
+    e, f, lo, hi, pair = e[ok], f[ok], lo[ok], hi[ok], pair[ok]
+
+    def y_at(s, x):
+        return s[:, 1] + (x - s[:, 0]) * (s[:, 3] - s[:, 1]) / (s[:, 2] - s[:, 0])
+
+    u = y_at(e, lo) - y_at(f, lo)
+    v = y_at(e, hi) - y_at(f, hi)
+    au, av = np.abs(u), np.abs(v)
+    same = u * v >= 0
+    with np.errstate(divide="ignore", invalid="ignore"):
+        m = np.where(same, (au + av) / 2, (u * u + v * v) / (2 * (au + av)))
+    m = np.nan_to_num(m)
+    sgn = np.sign(e[:, 2] - e[:, 0]) * np.sign(f[:, 2] - f[:, 0])
+    np.add.at(out, pair, -0.5 * sgn * (hi - lo) * m)
+    return out
+
+
+def segment_distances(pair_idx_a, sa_, pair_idx_b, sb_, n_pairs: int) -> np.ndarray:
+    """Least distance between the segments of side a and side b of each pair."""
+    out = np.full(n_pairs, np.inf)
+    if not len(sa_) or not len(sb_):
+        return out
+    oa = np.argsort(pair_idx_a, kind="stable")
+    ob = np.argsort(pair_idx_b, kind="stable")
+    pa_, sa_ = pair_idx_a[oa], sa_[oa]
+    pb_, sb_ = pair_idx_b[ob], sb_[ob]
+    ca = np.bincount(pa_, minlength=n_pairs)
+    cb = np.bincount(pb_, minlength=n_pairs)
+    st_a = np.concatenate([[0], np.cumsum(ca)[:-1]])
+    st_b = np.concatenate([[0], np.cumsum(cb)[:-1]])
+    counts = ca * cb
+    total = int(counts.sum())
+    if total == 0:
+        return out
+    pair = np.repeat(np.arange(n_pairs), counts)
+    within = np.arange(total) - np.repeat(np.cumsum(counts) - counts, counts)
+    cbp = np.maximum(cb[pair], 1)
+    s, t = sa_[st_a[pair] + within // cbp], sb_[st_b[pair] + within % cbp]
+
+    def pt_seg(px, py, q):
+        dx, dy = q[:, 2] - q[:, 0], q[:, 3] - q[:, 1]
+        ll = dx * dx + dy * dy
+        with np.errstate(divide="ignore", invalid="ignore"):
+            tt = np.where(ll > 0, ((px - q[:, 0]) * dx + (py - q[:, 1]) * dy) / ll, 0.0)
+        tt = np.clip(tt, 0.0, 1.0)
+        return np.hypot(px - (q[:, 0] + tt * dx), py - (q[:, 1] + tt * dy))
+
+    d = np.minimum.reduce([pt_seg(s[:, 0], s[:, 1], t), pt_seg(s[:, 2], s[:, 3], t),
+                           pt_seg(t[:, 0], t[:, 1], s), pt_seg(t[:, 2], t[:, 3], s)])
+    # proper crossings have distance 0
+    def orient(p, q, r):
+        return (q[:, 0] - p[:, 0]) * (r[:, 1] - p[:, 1]) - (q[:, 1] - p[:, 1]) * (r[:, 0] - p[:, 0])
+
+    d1 = orient(t[:, :2], t[:, 2:], s[:, :2])
+    d2 = orient(t[:, :2], t[:, 2:], s[:, 2:])
+    d3 = orient(s[:, :2], s[:, 2:], t[:, :2])
+    d4 = orient(s[:, :2], s[:, 2:], t[:, 2:])
+    cross = (d1 * d2 < 0) & (d3 * d4 < 0)
+    d = np.where(cross, 0.0, d)
+    np.minimum.at(out, pair, d)
+    return out
+
+
+def points_in_regions(pair_idx, edges, px, py, n_pairs: int) -> np.ndarray:
+    """Even-odd test of one point per pair against that pair's edges."""
+    if not len(edges):
+        return np.zeros(n_pairs, dtype=bool)
+    # vertical ray upwards, so edge sets without vertical sides (trapezoids) work too
+    x, y = px[pair_idx], py[pair_idx]
+    x0, x1 = edges[:, 0], edges[:, 2]
+    cond = (x0 > x) != (x1 > x)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        yi = edges[:, 1] + (x - x0) * (edges[:, 3] - edges[:, 1]) / (x1 - x0)
+    hit = cond & (yi > y)
+    return (np.bincount(pair_idx, weights=hit.astype(float), minlength=n_pairs) % 2) == 1

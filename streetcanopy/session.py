@@ -96,3 +96,33 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path) if not path.startswith("/") else path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Jobs that run NumPy code inside tasks call this; the package is zipped
+    from the driver's copy and added with ``addPyFile``.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    zdir = tempfile.mkdtemp(prefix="streetcanopy-pkg-")
+    zpath = os.path.join(zdir, "streetcanopy.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(pkg_dir):
+            if "__pycache__" in root:
+                continue
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("streetcanopy", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(zpath)
+    _SHIPPED.add(key)
