@@ -390,3 +390,39 @@ def buffer_geometries(roads: DataFrame, radius: float = RADIUS, quad_segs: int =
 
     ddl = ", buf_area double, buffer_kind string, buffer_polygons array<array<array<struct<x: double, y: double>>>>"
     return _with_arrow(base, run, _ddl(base, keep, ddl))
+
+
+def region_overlaps(pairs: DataFrame) -> DataFrame:
+    """Overlap area of two winding-one regions per row (``bedges`` and ``tedges``).
+
+    Vectorised per batch; areas within a nanometre² of zero are settled by
+    the exact sweep, so shapes that merely touch give exactly 0.
+    """
+    keep = [c for c in pairs.columns if c not in ("bedges", "tedges")]
+
+    def run(batches):
+        for batch in batches:
+            n = batch.num_rows
+            ia, ea, ca = _edges_by_row(batch.column("bedges"), n)
+            ib, eb, cb = _edges_by_row(batch.column("tedges"), n)
+            areas = np.zeros(n)
+            if len(ea) and len(eb):
+                first = np.minimum(np.concatenate([[0], np.cumsum(ca)[:-1]]), len(ea) - 1)
+                ox, oy = ea[first, 0], ea[first, 1]
+
+                def shift(idx, e):
+                    return e - np.column_stack([ox[idx], oy[idx], ox[idx], oy[idx]])
+
+                areas = kernel.overlap_areas_oriented(ia, shift(ia, ea), ib, shift(ib, eb), n)
+                sa = np.concatenate([[0], np.cumsum(ca)])
+                sb = np.concatenate([[0], np.cumsum(cb)])
+                for i in np.nonzero(np.abs(areas) < 1e-6)[0]:
+                    if ca[i] and cb[i]:
+                        areas[i] = kernel.Sweep([], [0, 1], edges=[ea[sa[i]:sa[i + 1]], eb[sb[i]:sb[i + 1]]]).area()
+                    else:
+                        areas[i] = 0.0
+                areas = np.maximum(areas, 0.0)
+            cols = [batch.column(k) for k in keep] + [pa.array(areas)]
+            yield pa.RecordBatch.from_arrays(cols, names=keep + ["overlap_area"])
+
+    return _with_arrow(pairs, run, _ddl(pairs, keep, ", overlap_area double"))

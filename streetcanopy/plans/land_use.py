@@ -100,16 +100,16 @@ def attach_tree_cover(scored: DataFrame, share: DataFrame, road_id: str = "road_
     if not keep_treeless:
         return scored.join(s, road_id, "inner")
     joined = scored.join(s, road_id, "left")
-    matched = joined.where(F.col("lu_gvi").isNotNull())
+    matched = joined.where(F.col("lu_gvi").isNotNull()).withColumn("has_piece", F.lit(True))
     missing = joined.where(F.col("lu_gvi").isNull()).drop("buf_area", "lu_area", "lu_gvi")
-    ship_package(scored.sparkSession)
-    measured = overlay.buffer_measures(missing, radius, overlay.ROAD_QUAD_SEGS, topology=False).drop("n_holes")
-    filled = measured.withColumns({
+    measured = overlay.buffer_measures(missing.withColumn("_kept_geom", F.col("geom")), radius,
+                                       overlay.ROAD_QUAD_SEGS, topology=False).drop("n_holes")
+    filled = measured.withColumnRenamed("_kept_geom", "geom").withColumns({
         "lu_area": F.lit(0).cast("decimal(20,2)"),
         "lu_gvi": F.lit(0).cast("decimal(20,1)"),
+        "has_piece": F.lit(False),
     })
-    cols = [c for c in matched.columns if c != "geom"]
-    return matched.select(*cols).unionByName(filled.select(*cols))
+    return matched.unionByName(filled.select(*matched.columns))
 
 
 INDEX_COLUMNS = ("road_id", "street_name", "road_class", "gsv_gvi", "buf_area", "lu_area", "lu_gvi",
