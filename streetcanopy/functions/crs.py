@@ -388,3 +388,113 @@ def tm_inverse_np(c: Crs, x, y, iterations: int = 3):
         taui = tau * np.sqrt(1 + sig**2) - sig * np.sqrt(1 + tau**2)
         tau = tau + (taup - taui) / np.sqrt(1 + taui**2) * (1 + (1 - e2) * tau**2) / ((1 - e2) * np.sqrt(1 + tau**2))
     return np.degrees(lam), np.degrees(np.arctan(tau))
+
+
+# ---------------------------------------------------------------------------
+# Vectorised conversion of whole Arrow batches (lines and polygons)
+# ---------------------------------------------------------------------------
+
+def convert_np(src: Crs, dst: Crs, x, y):
+    """Convert coordinate arrays from ``src`` to ``dst`` with NumPy (same formulas as the stages)."""
+    if src.srid == dst.srid:
+        return x, y
+    if src.datum is None or dst.datum is None or src.datum != dst.datum:
+        raise CrsError(f"no datum conversion from EPSG:{src.srid} to EPSG:{dst.srid}")
+    if src.kind == "geographic":
+        lon, lat = np.asarray(x, dtype=float), np.asarray(y, dtype=float)
+    elif src.kind == "tmerc":
+        lon, lat = tm_inverse_np(src, x, y)
+    else:
+        lon = src.lon0 + np.degrees((np.asarray(x, dtype=float) - src.x0) / src.a)
+        lat = np.degrees(np.arctan(np.sinh((np.asarray(y, dtype=float) - src.y0) / src.a)))
+    if dst.kind == "geographic":
+        return lon, lat
+    if dst.kind == "tmerc":
+        return tm_forward_np(dst, lon, lat)
+    return (dst.x0 + dst.a * np.radians(lon - dst.lon0),
+            dst.y0 + dst.a * np.arcsinh(np.tan(np.radians(lat))))
+
+
+def _vertex_rows(levels: list[np.ndarray], n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Vertex index range [start, end) of each row through nested list offsets."""
+    start = np.arange(n_rows)
+    end = start + 1
+    for off in levels:
+        start, end = off[start], off[end]
+    return start, end
+
+
+def _convert_nested(arr, depth: int, row_srid: np.ndarray, catalogue: dict[int, Crs], dst: Crs):
+    import pyarrow as pa
+
+    levels, lists = [], []
+    cur = arr
+    for _ in range(depth):
+        lists.append(cur)
+        # an empty list array may arrive with an unfilled offsets buffer
+        levels.append(cur.offsets.to_numpy().astype(np.int64) if len(cur) else np.zeros(1, dtype=np.int64))
+        cur = cur.values
+    xs, ys = cur.flatten()
+    x = xs.to_numpy(zero_copy_only=False).astype(float)
+    y = ys.to_numpy(zero_copy_only=False).astype(float)
+    start, end = _vertex_rows(levels, len(arr))
+    counts = end - start
+    owner_srid = np.full(len(x), -1, dtype=np.int64)
+    if len(x):
+        idx = np.repeat(start, counts) + (np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts))
+        owner_srid[idx] = np.repeat(row_srid, counts)
+    nx, ny = x.copy(), y.copy()
+    for s in np.unique(owner_srid):
+        if s < 0 or s == dst.srid:
+            continue
+        if int(s) not in catalogue:
+            raise CrsError(f"EPSG:{int(s)} is not in the catalogue")
+        m = owner_srid == s
+        nx[m], ny[m] = convert_np(catalogue[int(s)], dst, x[m], y[m])
+    out = pa.StructArray.from_arrays([pa.array(nx), pa.array(ny)], names=["x", "y"], mask=cur.is_null())
+    for lst, off in zip(reversed(lists), reversed(levels)):
+        out = pa.ListArray.from_arrays(pa.array(off.astype(np.int32)), out, mask=lst.is_null())
+    return out
+
+
+def reproject_batches(df: DataFrame, catalogue: dict[int, Crs], target_srid: int, geom: str = "geom",
+                      srid_col: str = "srid") -> DataFrame:
+    """Convert every vertex of a layer's geometry to ``target_srid`` in Arrow batches.
+
+    Equivalent to :func:`reproject` but vectorised over all vertices of a
+    batch at once, which suits lines and polygons (nested arrays, where
+    Spark's array lambdas are interpreted one element at a time).
+    """
+    import pyarrow as pa
+
+    from streetcanopy.session import ship_package
+
+    if target_srid not in catalogue:
+        raise CrsError(f"EPSG:{target_srid} is not in the catalogue")
+    dst = catalogue[target_srid]
+    for s in layer_srids(df, srid_col):
+        if s != target_srid:
+            if s not in catalogue:
+                raise CrsError(f"EPSG:{s} is not in the catalogue")
+            conversion_stages(catalogue[s], dst)  # raises for an unsupported pair before any task runs
+    cols = df.columns
+    schema = df.schema
+
+    def run(batches):
+        for batch in batches:
+            g = batch.column(geom)
+            sr = batch.column(srid_col).to_numpy(zero_copy_only=False)
+            sr = np.where(np.isnan(sr.astype(float)), -1, sr).astype(np.int64) if sr.dtype.kind == "f" else sr.astype(np.int64)
+            kind, pts, lines, polys = g.flatten()
+            new = pa.StructArray.from_arrays(
+                [kind, _convert_nested(pts, 1, sr, catalogue, dst), _convert_nested(lines, 2, sr, catalogue, dst),
+                 _convert_nested(polys, 3, sr, catalogue, dst)],
+                fields=list(g.type), mask=g.is_null())
+            arrays = [new if c == geom else (pa.array(np.where(sr >= 0, target_srid, 0).astype(np.int32),
+                                                      mask=batch.column(c).is_null().to_numpy(zero_copy_only=False))
+                                             if c == srid_col else batch.column(c)) for c in cols]
+            yield pa.RecordBatch.from_arrays(arrays, names=cols)
+
+    ship_package(df.sparkSession)
+    out = df.mapInArrow(run, schema)
+    return out.withMetadata(geom, {**df.schema[geom].metadata, "srid": int(target_srid)})

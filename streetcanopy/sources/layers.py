@@ -63,16 +63,20 @@ def distinct_roads(roads: DataFrame) -> DataFrame:
 def metric_points(points: DataFrame, catalogue: dict[int, crs_mod.Crs], target_srid: int) -> DataFrame:
     """Points converted to the network CRS, with ``px, py`` columns.
 
-    Conversion runs only for rows whose CRS differs from the target.
+    The conversion is one vectorised pass per Arrow batch (see
+    :func:`streetcanopy.functions.crs.reproject_batches`); rows already in
+    the target CRS pass unchanged.  ``px, py`` then are plain columns, so
+    the joins on them compile to small generated code.
     """
-    conv = crs_mod.reproject(points, catalogue, target_srid)
+    srids = [s for s in crs_mod.layer_srids(points) if s != target_srid]
+    conv = crs_mod.reproject_batches(points, catalogue, target_srid) if srids else points
     first = F.col("geom")["points"][0]
     return conv.withColumns({"px": first["x"], "py": first["y"]})
 
 
 def metric_trees(trees: DataFrame, catalogue: dict[int, crs_mod.Crs], target_srid: int) -> DataFrame:
     """Tree polygons converted to the network CRS (vertices converted, kind kept)."""
-    return crs_mod.reproject(trees, catalogue, target_srid)
+    return crs_mod.reproject_batches(trees, catalogue, target_srid)
 
 
 def with_centroids(roads: DataFrame) -> DataFrame:
