@@ -98,6 +98,27 @@ def monthly_stats(points: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB statement of gvi_by_capture_month over the stored ``gvi_points`` table.
+GVI_BY_CAPTURE_MONTH_SQL = """
+WITH p AS (
+    SELECT point_id,
+           min(captured_at) AS captured_at,
+           min(ingested_at) AS ingested_at,
+           min(CASE WHEN isnan(Gvi_Mean) THEN NULL ELSE Gvi_Mean END) AS gvi
+    FROM gvi_points
+    GROUP BY point_id
+)
+SELECT CAST(year(captured_at) AS INTEGER) AS capture_year,
+       CAST(month(captured_at) AS INTEGER) AS capture_month,
+       count(*) AS n_points,
+       count(gvi) AS n_scored,
+       avg(gvi) AS mean_gvi,
+       sum(CASE WHEN ingested_at > captured_at + INTERVAL 365 DAY THEN 1 ELSE 0 END) AS n_late
+FROM p
+GROUP BY 1, 2
+"""
+
+
 def gvi_by_capture_month_job(spark: SparkSession, folder: str) -> DataFrame:
     pts = read_table(spark, folder, "gvi_points").select("point_id", "captured_at", "ingested_at", "Gvi_Mean")
     return monthly_stats(pts.dropDuplicates(["point_id"]))
