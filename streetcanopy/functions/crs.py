@@ -458,12 +458,14 @@ def _convert_nested(arr, depth: int, row_srid: np.ndarray, catalogue: dict[int,
 
 
 def reproject_batches(df: DataFrame, catalogue: dict[int, Crs], target_srid: int, geom: str = "geom",
-                      srid_col: str = "srid") -> DataFrame:
+                      srid_col: str = "srid", check: bool = True) -> DataFrame:
     """Convert every vertex of a layer's geometry to ``target_srid`` in Arrow batches.
 
     Equivalent to :func:`reproject` but vectorised over all vertices of a
     batch at once, which suits lines and polygons (nested arrays, where
-    Spark's array lambdas are interpreted one element at a time).
+    Spark's array lambdas are interpreted one element at a time).  With
+    ``check`` the layer's codes are verified before any task runs; streams
+    skip it (they cannot be scanned ahead) and fail in the task instead.
     """
     import pyarrow as pa
 
@@ -472,7 +474,7 @@ def reproject_batches(df: DataFrame, catalogue: dict[int, Crs], target_srid: int
     if target_srid not in catalogue:
         raise CrsError(f"EPSG:{target_srid} is not in the catalogue")
     dst = catalogue[target_srid]
-    for s in layer_srids(df, srid_col):
+    for s in (layer_srids(df, srid_col) if check else []):
         if s != target_srid:
             if s not in catalogue:
                 raise CrsError(f"EPSG:{s} is not in the catalogue")

@@ -68,8 +68,11 @@ def metric_points(points: DataFrame, catalogue: dict[int, crs_mod.Crs], target_s
     the target CRS pass unchanged.  ``px, py`` then are plain columns, so
     the joins on them compile to small generated code.
     """
-    srids = [s for s in crs_mod.layer_srids(points) if s != target_srid]
-    conv = crs_mod.reproject_batches(points, catalogue, target_srid) if srids else points
+    if points.isStreaming:
+        conv = crs_mod.reproject_batches(points, catalogue, target_srid, check=False)
+    else:
+        srids = [s for s in crs_mod.layer_srids(points) if s != target_srid]
+        conv = crs_mod.reproject_batches(points, catalogue, target_srid) if srids else points
     first = F.col("geom")["points"][0]
     return conv.withColumns({"px": first["x"], "py": first["y"]})
 
