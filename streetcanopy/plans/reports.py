@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streetcanopy.functions import measure
 from streetcanopy.functions.text import normalised_street
 from streetcanopy.operators import overlay
-from streetcanopy.plans import land_use, street_view
+from streetcanopy.plans import classes, land_use, street_view
 from streetcanopy.plans.roads import normalised_class
 from streetcanopy.plans.street_view import clean_score
 from streetcanopy.session import output_path, ship_package
@@ -261,15 +261,15 @@ def canopy_union_share_job(spark: SparkSession, folder: str) -> DataFrame:
 def quantile_breaks(scored: DataFrame, k: int = 9, exact: bool = True, accuracy: int = 10000) -> list[float]:
     """Breaks at 1/k … k/k of the scored values (not -1, not null), duplicates removed.
 
-    Exact breaks use Spark's interpolated ``percentile``; approximate ones
-    ``percentile_approx``.  Only the k numbers come back to the driver.
+    Exact breaks come from a distributed sort (see
+    :func:`streetcanopy.plans.classes.exact_quantile_breaks`); approximate
+    ones from ``percentile_approx``.  Only the k numbers reach the driver.
     """
+    if exact:
+        return classes.exact_quantile_breaks(scored, k)
     vals = scored.where((F.col("gsv_gvi") != -1) & F.col("gsv_gvi").isNotNull())
     ps = [i / k for i in range(1, k + 1)]
-    if exact:
-        row = vals.agg(F.percentile(F.col("gsv_gvi"), ps).alias("b")).collect()[0]
-    else:
-        row = vals.agg(F.percentile_approx(F.col("gsv_gvi"), ps, accuracy).alias("b")).collect()[0]
+    row = vals.agg(F.percentile_approx(F.col("gsv_gvi"), ps, accuracy).alias("b")).collect()[0]
     breaks = row["b"] or []
     return sorted(set(float(b) for b in breaks if b is not None))
 

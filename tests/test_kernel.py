@@ -65,3 +65,13 @@ def test_even_odd_repair_of_bow_tie_keeps_both_lobes():
     area, parts = K.repaired_topology([[bow_tie]])
     assert math.isclose(area, 2.0, rel_tol=1e-12)
     assert parts == 2
+
+
+def test_jenks_on_bins_splits_obvious_groups():
+    from streetcanopy.plans.classes import jenks_on_bins
+
+    vals = [1.0, 1.1, 1.2, 5.0, 5.1, 9.0, 9.2, 9.3]
+    n = np.ones(len(vals))
+    s = np.array(vals)
+    ends = jenks_on_bins(n, s, s * s, 3)
+    assert ends == [2, 4, 7]
