@@ -97,3 +97,20 @@ def test_repair_keeps_every_row(spark, small):
 def test_jobs_run_on_odd_rows(spark, data_root, job):
     # the odd folder holds nulls, repeated rows and repeated keys
     job(spark, os.path.join(data_root, "odd")).count()
+
+
+def test_refresh_equals_full_rebuild_and_is_idempotent(spark, small):
+    from streetcanopy.plans import refresh
+    from streetcanopy.sources.layers import load_layers
+
+    root = os.path.join(spark.conf.get("streetcanopy.output.dir"), "refresh-test")
+    merged = refresh.green_index_refresh_job(spark, small, root=root)
+    cols = list(land_use.INDEX_COLUMNS)
+    layers = load_layers(spark, small)
+    full = land_use.full_green_index(layers.roads, layers.points, layers.trees, layers.catalogue).select(*cols)
+    key = ["road_id", "buf_area"]
+    got, want = rows_of(merged, key), rows_of(full, key)
+    assert_same(got, want, key)
+    again = refresh.refresh_index(spark, root, layers.roads, layers.points, layers.catalogue, refresh.CUTOFF)
+    second = rows_of(spark.read.parquet(f"{root}/version={again}").select(*cols), key)
+    assert second == got
