@@ -114,3 +114,21 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, small):
     again = refresh.refresh_index(spark, root, layers.roads, layers.points, layers.catalogue, refresh.CUTOFF)
     second = rows_of(spark.read.parquet(f"{root}/version={again}").select(*cols), key)
     assert second == got
+
+
+def test_resurvey_refresh_equals_rebuild_on_merged_layer(spark, small):
+    from pyspark.sql import functions as F
+
+    from streetcanopy.plans import refresh
+    from streetcanopy.plans.trees import merge_resurvey
+    from streetcanopy.sources.layers import load_layers
+
+    root = os.path.join(spark.conf.get("streetcanopy.output.dir"), "resurvey-test")
+    got = refresh.cover_refresh_after_resurvey_job(spark, small, root=root)
+    layers = load_layers(spark, small)
+    merged = merge_resurvey(layers.trees.where(F.col("survey_year") == 2015),
+                            layers.trees.where(F.col("survey_year") == 2018))
+    cols = list(land_use.INDEX_COLUMNS)
+    want = land_use.full_green_index(layers.roads, layers.points, merged, layers.catalogue).select(*cols)
+    key = ["road_id", "buf_area"]
+    assert_same(rows_of(got, key), rows_of(want, key), key)
