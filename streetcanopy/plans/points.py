@@ -75,6 +75,21 @@ def buffer_points_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+# DuckDB statement of points_dedupe over the stored ``gvi_points`` table (repeated rows are identical).
+POINTS_DEDUPE_SQL = """
+SELECT point_id,
+       any_value(pano_id) AS pano_id,
+       any_value(captured_at) AS captured_at,
+       any_value(Gvi_Mean) AS Gvi_Mean,
+       count(*) AS n_copies,
+       any_value(ingested_at > captured_at + INTERVAL 365 DAY) AS late,
+       any_value(coalesce(Gvi_Mean IS NOT NULL AND NOT isnan(Gvi_Mean) AND Gvi_Mean BETWEEN 0 AND 100, false))
+           AS score_ok
+FROM gvi_points
+GROUP BY point_id
+"""
+
+
 def points_dedupe_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the clean observation table (each point once) and report copies, lateness and score checks."""
     pts = distinct_points(read_table(spark, folder, "gvi_points"))

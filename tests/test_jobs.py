@@ -21,6 +21,8 @@ def assert_same(got, want, key):
             if isinstance(v, float) or isinstance(g[k], float):
                 if v is None or g[k] is None:
                     assert v is None and g[k] is None, (k, g, w)
+                elif math.isnan(float(v)) or math.isnan(float(g[k])):
+                    assert math.isnan(float(v)) and math.isnan(float(g[k])), (k, g, w)
                 else:
                     assert math.isclose(float(g[k]), float(v), rel_tol=1e-9, abs_tol=1e-9), (k, g, w)
             else:
@@ -46,6 +48,26 @@ def test_gvi_by_capture_month_equals_sql(spark, small, duck):
     assert_same(got, want, key)
 
 
+def test_layer_crs_equals_sql(spark, small, duck):
+    key = ["layer", "srid"]
+    got = rows_of(roads.layer_crs_job(spark, small), key)
+    want = duck_rows(duck, roads.LAYER_CRS_SQL, key)
+    assert_same(got, want, key)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_points_dedupe_equals_sql(spark, data_root, folder):
+    import duckdb
+
+    path = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW gvi_points AS SELECT * FROM read_parquet('{path}/gvi_points.parquet')")
+    got = rows_of(points.points_dedupe_job(spark, path), ["point_id"])
+    want = duck_rows(con, points.POINTS_DEDUPE_SQL, ["point_id"])
+    con.close()
+    assert_same(got, want, ["point_id"])
+
+
 def test_street_view_index_covers_every_distinct_road(spark, small):
     scored = street_view.street_view_index_job(spark, small)
     raw = spark.read.parquet(os.path.join(small, "road_segments.parquet"))
