@@ -55,6 +55,20 @@ def test_layer_crs_equals_sql(spark, small, duck):
     assert_same(got, want, key)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_roads_dedupe_equals_sql(spark, data_root, folder):
+    import duckdb
+
+    path = os.path.join(data_root, folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW road_segments AS SELECT * FROM read_parquet('{path}/road_segments.parquet')")
+    key = ["road_id", "street_name", "road_class", "oneway", "edited_at", "n_copies"]
+    got = rows_of(roads.roads_dedupe_job(spark, path), key)
+    want = duck_rows(con, roads.ROADS_DEDUPE_SQL, key)
+    con.close()
+    assert_same(got, want, key)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_points_dedupe_equals_sql(spark, data_root, folder):
     import duckdb
