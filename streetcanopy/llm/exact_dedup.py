@@ -26,33 +26,13 @@ def ascii_lower(text: Column) -> Column:
     )
 
 
-def copy_groups(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    keep: str = "largest",
-    fan_in: int = 64,
-    levels: int = 2,
-) -> DataFrame:
-    """One row per document: ``id, keep_id, group_size, kept, text_sha256``.
+def merged_runs(leaves: DataFrame, keep: str, fan_in: int = 64, levels: int = 2) -> DataFrame:
+    """Add ``keep_id`` and ``group_size`` to stored rows of ``id, digest, check``.
 
-    Texts are equal when identical after lower-casing A-Z; a null text counts as
-    empty. Of each group the document with the largest (or smallest) identifier
-    stays. Rows that repeat both identifier and text stay or go together. A null
-    identifier stays only when its whole group has none. An empty table gives an
-    empty result; other columns are ignored.
+    The second hash ``check`` guards every merge against colliding digests.
     """
     survivor = {"largest": F.max, "smallest": F.min}[keep]
-    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    leaves = stored(
-        docs.select(F.col(id_col).alias("id"), text.alias("norm")).select(
-            "id",
-            F.unhex(F.sha2("norm", 256)).alias("digest"),
-            F.xxhash64("norm").alias("check"),
-            F.pmod(F.xxhash64("id"), F.lit(fan_in**levels)).alias("run"),
-        ),
-        "digests",
-    )
+    leaves = leaves.withColumn("run", F.pmod(F.xxhash64("id"), F.lit(fan_in**levels)))
     rounds = [leaves.groupBy(*_KEY, "run").agg(survivor("id").alias("keep_id"), F.count("*").alias("group_size"))]
     for _ in range(levels):
         rounds.append(
@@ -64,7 +44,22 @@ def copy_groups(
     while rounds:
         below = rounds.pop().select(*_KEY, "run", F.floor(F.col("run") / fan_in).alias("parent"))
         found = below.join(found.withColumnRenamed("run", "parent"), [*_KEY, "parent"]).drop("parent")
-    return leaves.join(found, [*_KEY, "run"]).select(
+    return leaves.join(found, [*_KEY, "run"]).drop("run")
+
+
+def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
+    """One row per document: ``id, keep_id, group_size, kept, text_sha256``.
+
+    Texts are equal when identical after lower-casing A-Z; a null text counts as
+    empty. Of each group the document with the largest (or smallest) identifier
+    stays. Rows that repeat both identifier and text stay or go together. A null
+    identifier stays only when its whole group has none. An empty table gives an
+    empty result; other columns are ignored.
+    """
+    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
+    norm = docs.select(F.col(id_col).alias("id"), text.alias("norm"))
+    digests = norm.select("id", F.unhex(F.sha2("norm", 256)).alias("digest"), F.xxhash64("norm").alias("check"))
+    return merged_runs(stored(digests, "digests"), keep).select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
