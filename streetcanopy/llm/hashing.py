@@ -38,16 +38,29 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return mixed((sums[end] - sums[start]) * back[start], 1)
 
 
-def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word and the number of its text, ignoring case.
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """Least value of every ``width`` in a row."""
+    least, span = values, 1
+    while 2 * span <= width:
+        least, span = np.minimum(least[:-span], least[span:]), 2 * span
+    n = len(values) - width + 1
+    return np.minimum(least[:n], least[width - span : width - span + n])
+
 
-    Words are runs of characters other than ASCII white space.
+def word_places(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word: a run of bytes other than ASCII white space.
+
+    The data must begin and end with white space.
     """
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    return np.flatnonzero(blank[:-1] & ~blank[1:]) + 1, np.flatnonzero(~blank[:-1] & blank[1:]) + 1
+
+
+def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word and the number of its text, ignoring case."""
     parts = [t.lower().encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8)
-    blank = (data == 32) | ((data >= 9) & (data <= 13))
-    start = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
-    end = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
+    start, end = word_places(data)
     text_end = np.cumsum([len(p) + 1 for p in parts])
     return span_hashes(data, start, end), np.searchsorted(text_end, start, "left")
 
