@@ -125,7 +125,9 @@ def _cut_runs(buckets: int):
             yield pack_blocks({k: v[~done] for k, v in runs.items()}, bucket[~done], open_bodies)
 
         for batch in batches:
-            for doc, text, runs in zip(batch.column("id"), batch.column("body"), batch.column("runs")):
+            for doc, text, runs in zip(*batch.columns):
+                if not runs.is_valid:
+                    continue
                 body, found = text.as_py().encode("utf-8", "surrogatepass"), runs.values
                 one = {k: found.field(k).to_numpy().astype(np.int64) for k in ("start", "size", "point")}
                 held.append(one | {"doc": np.full(len(found), doc.as_py())})
@@ -218,7 +220,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     points = texts.where("id is not null").mapInArrow(_find_points(buckets), BLOCK_SQL)
     shared = points.groupBy("bucket").applyInArrow(shared_records, SHARED_SQL)
     runs = shared.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("start", "size", "point")).alias("runs"))
-    cut = texts.join(runs, "id").mapInArrow(_cut_runs(buckets), BLOCK_SQL)
+    # A left join here too: both joins then read one and the same shuffle of the texts.
+    cut = texts.join(runs, "id", "left").select("id", "body", "runs").mapInArrow(_cut_runs(buckets), BLOCK_SQL)
     spans = cut.groupBy("bucket").applyInArrow(_repeated_spans, "doc long, start long, end long")
     gone = spans.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
 
