@@ -42,36 +42,34 @@ def tune_bands(similarity: float, recall: float = 0.99, most: int = 64) -> tuple
     return min(fits)[1:]
 
 
-def paragraph_sketches(texts: list[str], bands: int, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word and band hashes of every paragraph."""
-    words, of = word_hashes(texts)
-    shingles, owner = shingle_hashes(words, of)
+def paragraph_sketches(shingles: np.ndarray, owner: np.ndarray, bands: int, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """First shingle and band hashes of every paragraph of the texts that own the shingles."""
     stretch = PASSAGE - WORDS + 1
     if len(shingles) < stretch:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty((0, bands), np.uint64)
-    low = np.uint64((1 << 24) - 1)
+        return np.empty(0, np.int64), np.empty((0, bands), np.uint64)
+    low = np.uint64((1 << 32) - 1)
     ranked = (shingles & ~low) | np.arange(len(shingles), dtype=np.uint64)
     least = (sliding_min(ranked, stretch) & low).astype(np.int64)
-    within = owner[: len(least)] == owner[stretch - 1 :]
-    start = np.unique(least[within])
-    start = start[start + _SHINGLES <= len(shingles)]
-    start = start[owner[start] == owner[start + _SHINGLES - 1]]
-    found = np.zeros((len(start), bands), np.uint64)
+    first = np.unique(least[owner[: len(least)] == owner[stretch - 1 :]])
+    first = first[first + _SHINGLES <= len(shingles)]
+    first = first[owner[first] == owner[first + _SHINGLES - 1]]
+    found = np.zeros((len(first), bands), np.uint64)
     for band in range(bands):
         for row in range(rows):
-            found[:, band] += sliding_min(mixed(shingles, 20 + band * rows + row), _SHINGLES)[start]
+            found[:, band] += sliding_min(mixed(shingles, 20 + band * rows + row), _SHINGLES)[first]
         found[:, band] = mixed(found[:, band], band)
-    return owner[start], start - np.searchsorted(owner, owner[start]), found
+    return first, found
 
 
 def _sketch(bands: int, rows: int, buckets: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, texts in text_slices(batches, 4_000_000):
-            of, start, found = paragraph_sketches(texts, bands, rows)
-            n = len(of) * bands
+            shingles, owner = shingle_hashes(*word_hashes(texts))
+            first, found = paragraph_sketches(shingles, owner, bands, rows)
+            n = len(first) * bands
             records = {
-                "doc": np.repeat(ids.to_numpy()[of], bands),
-                "start": np.repeat(start, bands),
+                "doc": np.repeat(ids.to_numpy()[owner[first]], bands),
+                "start": np.repeat(first - np.searchsorted(owner, owner[first]), bands),
                 "size": np.ones(n, np.int64),
                 "point": np.zeros(n, np.int64),
                 "hash": found.reshape(-1),
@@ -81,28 +79,49 @@ def _sketch(bands: int, rows: int, buckets: int):
     return sketch
 
 
+def _paragraph_sets(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Shingles of each paragraph as a row of distinct numbers; repeats are told apart by their count."""
+    rows = np.sort(shingles[first[:, None] + np.arange(_SHINGLES)], axis=1)
+    again = np.zeros(rows.shape, np.uint64)
+    for k in range(1, _SHINGLES):
+        again[:, k] = np.where(rows[:, k] == rows[:, k - 1], again[:, k - 1] + np.uint64(1), 0)
+    return (mixed(rows + again, 3) >> np.uint64(32)).astype(np.uint32).astype(np.int32)
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1]), pa.array(rows.reshape(-1)))
+
+
 def _cut(bands: int, rows: int):
     """The wanted paragraphs of each text with their shingles, bands and byte range."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, text, starts in zip(*batch.columns):
-                text, out = text.as_py(), []
-                data = np.frombuffer(b"\n" + text.encode("utf-8", "surrogatepass") + b"\n", np.uint8)
-                begin, end = word_places(data)
-                shingles, _ = shingle_hashes(*word_hashes([text]))
-                _, first, found = paragraph_sketches([text], bands, rows)
-                for k in np.flatnonzero(np.isin(first, starts.values.to_numpy())):
-                    own = shingles[first[k] : first[k] + _SHINGLES]
-                    digest = mixed(own + mixed(np.arange(_SHINGLES, dtype=np.uint64)), 6).sum(dtype=np.uint64)
-                    place = {"doc": doc.as_py(), "start": int(begin[first[k]]) - 1, "end": int(end[first[k] + WORDS - 1]) - 1}
-                    sets = np.unique(own >> np.uint64(32)).astype(np.uint32).astype(np.int32)
-                    out.append((place, int(digest.astype(np.int64)), found[k].astype(np.int64), sets))
-                if out:
-                    place = pa.struct([("doc", pa.int64()), ("start", pa.int64()), ("end", pa.int64())])
-                    kinds = [place, pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32())]
-                    columns = [pa.array(c, t) for c, t in zip(zip(*out), kinds)]
-                    yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "bands", "shingles"])
+            for at in range(0, batch.num_rows, 500):
+                ids, texts, starts = batch.slice(at, 500).columns
+                texts = texts.to_pylist()
+                words, of = word_hashes(texts)
+                shingles, owner = shingle_hashes(words, of)
+                first, found = paragraph_sketches(shingles, owner, bands, rows)
+                text = owner[first]
+                word = first - np.searchsorted(owner, text)
+                wanted = np.repeat(np.arange(len(texts)), starts.value_lengths().to_numpy()) << 32 | starts.flatten().to_numpy()
+                picked = np.isin(text << 32 | word, wanted)
+                first, found, text, word = first[picked], found[picked], text[picked], word[picked]
+                if not len(first):
+                    continue
+                parts = [t.encode("utf-8", "surrogatepass") for t in texts]
+                begin, end = word_places(np.frombuffer(b"\n" + b"\n".join(parts) + b"\n", np.uint8))
+                text_begin = np.cumsum([1, *(len(p) + 1 for p in parts)])[text]
+                word += np.searchsorted(of, text)
+                place = [ids.to_numpy()[text], begin[word] - text_begin, end[word + WORDS - 1] - text_begin]
+                digest = np.zeros(len(first), np.uint64)
+                for k in range(0, _SHINGLES, SHINGLE):
+                    digest = mixed(digest + shingles[first + k], k)
+                digest = mixed(digest + shingles[first + _SHINGLES - 1], 6).astype(np.int64)
+                id_column = pa.StructArray.from_arrays([pa.array(p) for p in place], ["doc", "start", "end"])
+                columns = [id_column, pa.array(digest), _lists(found.astype(np.int64)), _lists(_paragraph_sets(shingles, first))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "digest", "bands", "shingles"])
 
     return cut
 
