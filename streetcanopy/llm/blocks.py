@@ -38,44 +38,53 @@ def _narrow(values: np.ndarray) -> tuple[int, int, bytes]:
     return base, width, offsets.astype(f"<u{width}").tobytes()
 
 
-def _wide(base: int, width: int, data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{width}").astype(np.int64) + base
-
-
 BLOCK_SQL = (
-    "bucket int, doc_base long, doc_width int, doc binary, start_base long, start_width int, start binary, "
-    "size binary, point binary, hash binary, body binary"
+    "bucket int, n int, doc_base long, doc_width int, step_base long, step_width int, hash binary, length long, packed binary"
 )
 _NAMES = [field.split()[0] for field in BLOCK_SQL.split(", ")]
+_KINDS = [pa.int32(), pa.int32(), *[pa.int64(), pa.int32()] * 2, pa.binary(), pa.int64(), pa.binary()]
+_HASH_BYTES = 6
 
 
 def pack_blocks(runs: dict[str, np.ndarray], bucket: np.ndarray, bodies: list[bytes] | None = None) -> pa.RecordBatch:
-    """Pack runs into one row per bucket."""
+    """Pack records into one row per bucket, with the bytes that belong to each if there are any.
+
+    Six bytes of the hash are kept: within a bucket they tell records apart. All else
+    repeats or grows in small steps and is compressed.
+    """
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(group_starts(bucket[order])) if len(order) else []
     rows = []
     for rows_of in np.split(order, cuts[1:]) if len(order) else []:
         part = {k: v[rows_of] for k, v in runs.items()}
-        packed = [*_narrow(part["doc"]), *_narrow(part["start"]), part["size"].astype("u1").tobytes(), part["point"].astype("u1").tobytes()]
-        body = b"" if bodies is None else b"".join([bodies[k] for k in rows_of])
-        rows.append((int(bucket[rows_of[0]]), *packed, part["hash"].astype("<u8").tobytes(), body))
-    kinds = [pa.int32(), *[pa.int64(), pa.int32(), pa.binary()] * 2, *[pa.binary()] * 4]
-    columns = zip(*rows) if rows else [[]] * len(kinds)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], _NAMES)
+        doc_base, doc_width, doc = _narrow(part["doc"])
+        step_base, step_width, step = _narrow(np.diff(part["start"], prepend=0))
+        hashes = part["hash"].astype("<u8").view("u1").reshape(-1, 8)[:, :_HASH_BYTES].tobytes()
+        body = [] if bodies is None else [bodies[k] for k in rows_of]
+        data = b"".join([doc, step, part["size"].astype("u1").tobytes(), part["point"].astype("u1").tobytes(), *body])
+        packed = pa.compress(data, codec="zstd", asbytes=True)
+        rows.append((int(bucket[rows_of[0]]), len(rows_of), doc_base, doc_width, step_base, step_width, hashes, len(data), packed))
+    columns = zip(*rows) if rows else [[]] * len(_KINDS)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, _KINDS)], _NAMES)
 
 
 def unpack_blocks(table: pa.Table) -> dict[str, np.ndarray]:
-    rows = table.to_pylist()
-    join = lambda name, kind: np.frombuffer(b"".join([r[name] for r in rows]), kind)
-    wide = lambda name: np.concatenate([_wide(r[f"{name}_base"], r[f"{name}_width"], r[name]) for r in rows])
-    return {
-        "doc": wide("doc"),
-        "start": wide("start"),
-        "size": join("size", "u1").astype(np.int64),
-        "point": join("point", "u1").astype(np.int64),
-        "hash": join("hash", "<u8"),
-        "body": join("body", "u1"),
-    }
+    """The records of several rows together; ``body`` has all their bytes in the same order."""
+    parts: dict[str, list[np.ndarray]] = {k: [] for k in ("doc", "start", "size", "point", "hash", "body")}
+    for row in table.to_pylist():
+        data = np.frombuffer(pa.decompress(row["packed"], row["length"], "zstd", asbytes=True), "u1")
+        n, at = row["n"], 0
+        columns = []
+        for width in (row["doc_width"], row["step_width"], 1, 1):
+            columns.append(data[at : at + n * width].view(f"<u{width}").astype(np.int64))
+            at += n * width
+        hashes = np.zeros((n, 8), "u1")
+        hashes[:, :_HASH_BYTES] = np.frombuffer(row["hash"], "u1").reshape(n, _HASH_BYTES)
+        start = np.cumsum(columns[1] + row["step_base"])
+        found = (columns[0] + row["doc_base"], start, columns[2], columns[3], hashes.view("<u8")[:, 0], data[at:])
+        for values, column in zip(parts.values(), found):
+            values.append(column)
+    return {k: np.concatenate(v) for k, v in parts.items()}
 
 
 def sifted(runs: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
