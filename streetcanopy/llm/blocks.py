@@ -87,6 +87,13 @@ def unpack_blocks(table: pa.Table) -> dict[str, np.ndarray]:
     return {k: np.concatenate(v) for k, v in parts.items()}
 
 
+SHARED_SQL = "doc long, place long"
+
+
+def read_place(place: np.ndarray) -> dict[str, np.ndarray]:
+    return {"start": place >> 16, "size": place >> 8 & 255, "point": place & 255}
+
+
 def sifted(runs: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch]:
     """Pack records so that ``shared_records`` can find the hashes that several documents have.
 
@@ -108,7 +115,10 @@ def sifted(runs: dict[str, np.ndarray], buckets: int) -> Iterator[pa.RecordBatch
 
 
 def shared_records(table: pa.Table) -> pa.Table:
-    """The records of one bucket whose hash occurs in several documents."""
+    """The records of one bucket whose hash occurs in several documents.
+
+    Start, size and point of a record travel as one number; ``read_place`` takes them apart.
+    """
     runs = unpack_blocks(table)
     keep = np.ones(len(runs["doc"]), bool)
     if table["bucket"][0].as_py() >= 0:
@@ -116,7 +126,4 @@ def shared_records(table: pa.Table) -> pa.Table:
         shared = np.zeros(len(keep), bool)
         shared[group[(runs["doc"] > least) | (runs["size"] == 0)]] = True
         keep = shared[group] & (runs["size"] > 0)
-    return pa.table({k: runs[k][keep] for k in ("doc", "start", "size", "point")})
-
-
-SHARED_SQL = "doc long, start long, size long, point long"
+    return pa.table({"doc": runs["doc"][keep], "place": (runs["start"] << 16 | runs["size"] << 8 | runs["point"])[keep]})

@@ -142,7 +142,7 @@ def repeated_paragraphs(
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).dropna()
     shared = texts.mapInArrow(_sketch(bands, rows, buckets), BLOCK_SQL).groupBy("bucket").applyInArrow(shared_records, SHARED_SQL)
-    wanted = shared.groupBy(F.col("doc").alias("id")).agg(F.collect_set("start").alias("starts"))
+    wanted = shared.groupBy(F.col("doc").alias("id")).agg(F.collect_set(F.shiftright("place", 16)).alias("starts"))
     schema = "id struct<doc: long, start: long, end: long>, digest long, bands array<long>, shingles array<int>"
     cut = texts.join(wanted, "id").select("id", "body", "starts").mapInArrow(_cut(bands, rows), schema)
     paragraphs = stored(cut, "paragraphs")

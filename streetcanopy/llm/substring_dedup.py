@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetcanopy.llm.blocks import BLOCK_SQL, SHARED_SQL, group_starts, pack_blocks, shared_records, sifted, smallest, unpack_blocks
+from streetcanopy.llm.blocks import BLOCK_SQL, SHARED_SQL, group_starts, pack_blocks, read_place, shared_records, sifted, smallest, unpack_blocks
 from streetcanopy.llm.hashing import mixed, sliding_min, span_hashes
 from streetcanopy.llm.tables import documents
 from streetcanopy.session import ship_package
@@ -128,12 +128,11 @@ def _cut_runs(buckets: int):
             for doc, text, runs in zip(*batch.columns):
                 if not runs.is_valid:
                     continue
-                body, found = text.as_py().encode("utf-8", "surrogatepass"), runs.values
-                one = {k: found.field(k).to_numpy().astype(np.int64) for k in ("start", "size", "point")}
-                held.append(one | {"doc": np.full(len(found), doc.as_py())})
+                body, one = text.as_py().encode("utf-8", "surrogatepass"), read_place(runs.values.to_numpy())
+                held.append(one | {"doc": np.full(len(runs), doc.as_py())})
                 cuts = zip(one["start"].tolist(), (one["start"] + one["size"] + DEPTH - 1).tolist())
                 bodies.extend([body[a:b] for a, b in cuts])
-                size += int(one["size"].sum()) + (DEPTH - 1) * len(found)
+                size += int(one["size"].sum()) + (DEPTH - 1) * len(runs)
                 if size >= 2 * _PIECE:
                     yield from packed()
                     held, bodies, size = [], [], 0
@@ -166,11 +165,11 @@ def earlier_suffixes(data: np.ndarray, doc: np.ndarray, size: np.ndarray, point:
 
 
 def _repeated_spans(table: pa.Table) -> pa.Table:
-    """``doc, start, end`` of the bytes of one bucket's runs that go."""
+    """Document and place of the bytes of one bucket's runs that go: ``start << 8 | length``."""
     runs = unpack_blocks(table)
     doc, start, size = runs["doc"], runs["start"], runs["size"]
     if table["bucket"][0].as_py() < 0:
-        return pa.table({"doc": doc, "start": start, "end": start + size + DEPTH - 1})
+        return pa.table({"doc": doc, "span": start << 8 | size + DEPTH - 1})
     begin = np.concatenate([[0], np.cumsum(size + DEPTH - 1)[:-1]]).astype(np.int64)
     least, group = smallest(doc, span_hashes(runs["body"], begin, begin + size + DEPTH - 1), size)
     whole = doc > least
@@ -190,15 +189,14 @@ def _repeated_spans(table: pa.Table) -> pa.Table:
     return pa.table(
         {
             "doc": np.concatenate([doc[whole], doc[who]]),
-            "start": np.concatenate([start[whole], start[who] + low[which]]),
-            "end": np.concatenate([(start + size + DEPTH - 1)[whole], start[who] + high[which] + DEPTH]),
+            "span": np.concatenate([start[whole] << 8 | size[whole] + DEPTH - 1, start[who] + low[which] << 8 | high[which] - low[which] + DEPTH]),
         }
     )
 
 
-def _merged(spans: list[dict]) -> list[tuple[int, int]]:
+def _merged(spans: list[int]) -> list[tuple[int, int]]:
     out: list[list[int]] = []
-    for s in sorted((s["start"], s["end"]) for s in spans):
+    for s in sorted((s >> 8, (s >> 8) + (s & 255)) for s in spans):
         if out and s[0] <= out[-1][1]:
             out[-1][1] = max(out[-1][1], s[1])
         else:
@@ -219,11 +217,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"))
     points = texts.where("id is not null").mapInArrow(_find_points(buckets), BLOCK_SQL)
     shared = points.groupBy("bucket").applyInArrow(shared_records, SHARED_SQL)
-    runs = shared.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("start", "size", "point")).alias("runs"))
+    runs = shared.groupBy(F.col("doc").alias("id")).agg(F.collect_list("place").alias("runs"))
     # A left join here too: both joins then read one and the same shuffle of the texts.
     cut = texts.join(runs, "id", "left").select("id", "body", "runs").mapInArrow(_cut_runs(buckets), BLOCK_SQL)
-    spans = cut.groupBy("bucket").applyInArrow(_repeated_spans, "doc long, start long, end long")
-    gone = spans.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("gone"))
+    spans = cut.groupBy("bucket").applyInArrow(_repeated_spans, "doc long, span long")
+    gone = spans.groupBy(F.col("doc").alias("id")).agg(F.collect_list("span").alias("gone"))
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
