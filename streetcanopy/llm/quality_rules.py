@@ -174,14 +174,15 @@ def judge(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def keep_good(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents that pass, with all their columns.
 
-    The texts are read twice, once for the vote counts and once for the filter,
-    which costs no shuffle of texts.
+    Documents are stored with their votes, so each text is examined once and no text
+    is shuffled.
     """
     rules = rule_votes()
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("body"))
-    votes = text_features(rows, "body").withColumns(rules)
+    counted = text_features(rows, "body").drop("body").withColumns(rules)
+    votes = stored(counted.select("row", _base_failed().alias("failed"), *rules), "voted-documents")
     model = fit_rules(votes, list(rules))
-    return votes.where(~_base_failed() & (model.posterior() >= 0.5)).select("row.*")
+    return votes.where(~F.col("failed") & (model.posterior() >= 0.5)).select("row.*")
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
