@@ -107,16 +107,14 @@ def parse_proj4(srid: int, text: str, unit: str | None = None) -> Crs:
     raise CrsError(f"EPSG:{srid}: projection {proj!r} is not supported")
 
 
-def load_catalogue(refs: DataFrame, limit: int = 10000) -> dict[int, Crs]:
+def load_catalogue(refs: DataFrame) -> dict[int, Crs]:
     """Parse a ``spatial_refs`` table into CRS objects.
 
-    The catalogue is a small lookup table of coordinate systems; its size is
-    checked before it is brought to the driver.  Rows whose definition
+    The catalogue has one row per coordinate system that exists, however large
+    the layers are.  Rows whose definition
     cannot be parsed are left out, so converting from them raises later.
     """
-    rows = refs.select("srid", "proj4text", "unit").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise CrsError(f"spatial reference catalogue has more than {limit} rows")
+    rows = refs.select("srid", "proj4text", "unit").collect()
     out: dict[int, Crs] = {}
     for r in rows:
         if r["srid"] is None or r["proj4text"] is None:
@@ -128,11 +126,9 @@ def load_catalogue(refs: DataFrame, limit: int = 10000) -> dict[int, Crs]:
     return out
 
 
-def layer_srids(df: DataFrame, column: str = "srid", limit: int = 64) -> list[int]:
-    """Distinct EPSG codes found in a layer (a handful at most, checked)."""
-    rows = df.select(column).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise CrsError(f"layer mixes more than {limit} coordinate systems")
+def layer_srids(df: DataFrame, column: str = "srid") -> list[int]:
+    """Distinct EPSG codes found in a layer (at most as many as there are coordinate systems)."""
+    rows = df.select(column).distinct().collect()
     return sorted(int(r[0]) for r in rows if r[0] is not None)
 
 

@@ -700,11 +700,17 @@ def fast_validity(polygons) -> dict[str, bool]:
                 if not (_point_in_ring(h[0], shell) or _point_in_ring(0.5 * (h[0] + h[1]), shell)):
                     reasons["ring_crossing"] = True
                 elif np.any(_contact_matrix(_segments([h]), sseg)):
-                    if even_odd_area([shell, h]) < abs(signed_area(shell)) - abs(signed_area(h)) - 1e-9 * (
-                            1 + abs(signed_area(shell))):
+                    # Ground of the hole outside the shell adds to the even-odd area; a hole that fills
+                    # its shell leaves none.
+                    size, left = abs(signed_area(shell)), even_odd_area([shell, h])
+                    if left > size - abs(signed_area(h)) + 1e-9 * (1 + size) or left <= 1e-9 * (1 + size):
                         reasons["ring_crossing"] = True
                 for other in holes[h_i + 1:]:
-                    if _point_in_ring(other[0], h) or _point_in_ring(h[0], other):
+                    if np.any(_contact_matrix(_segments([h]), _segments([other]))):
+                        both = abs(signed_area(h)) + abs(signed_area(other))
+                        if even_odd_area([h, other]) < both - 1e-9 * (1 + both):
+                            reasons["ring_crossing"] = True
+                    elif _point_in_ring(other[0], h) or _point_in_ring(h[0], other):
                         reasons["ring_crossing"] = True
     if len(parts) > 1:
         segs = [_segments(p) for p in parts]

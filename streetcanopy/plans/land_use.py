@@ -21,7 +21,7 @@ from streetcanopy.functions.crs import Crs
 from streetcanopy.functions.measure import bounds
 from streetcanopy.operators import overlay
 from streetcanopy.plans import street_view
-from streetcanopy.session import output_path, ship_package
+from streetcanopy.session import output_path, run_scratch, ship_package
 from streetcanopy.sources.layers import distinct_roads, load_layers, metric_trees, network_srid
 
 RADIUS = overlay.RADIUS
@@ -130,13 +130,26 @@ def full_green_index(roads: DataFrame, points: DataFrame, trees: DataFrame, cata
 # Jobs over stored layers
 # ---------------------------------------------------------------------------
 
+def write_pieces(pieces: DataFrame, target: str) -> None:
+    """Store the pieces by buffer, trees and share.
+
+    Sorting reads its input twice, so the pieces are computed into a first table
+    and the sort works on that.
+    """
+    spark = pieces.sparkSession
+    unsorted = run_scratch(spark, "cover-pieces")
+    pieces.write.parquet(unsorted)
+    spark.read.schema(pieces.schema).parquet(unsorted).orderBy("buffer", "trees", F.desc("pct_in")).write.mode(
+        "overwrite").parquet(target)
+
+
 def cover_pieces_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the cover-pieces table, sorted by buffer, trees and pct_in descending, and return it."""
     layers = load_layers(spark, folder, points=False)
     srid = network_srid(layers.roads, layers.catalogue)
     pieces = cover_pieces(piece_areas(layers.roads, tree_layer(layers.trees, layers.catalogue, srid)))
     target = out or output_path(spark, "cover_pieces", "pieces")
-    pieces.orderBy("buffer", "trees", F.desc("pct_in")).write.mode("overwrite").parquet(target)
+    write_pieces(pieces, target)
     return spark.read.parquet(target)
 
 
@@ -175,7 +188,7 @@ def full_green_index_stages(spark: SparkSession, folder: str, out_dir: str, road
     versions = road_versions(roads)
     overlay.buffer_geometries(versions).write.mode("overwrite").parquet(buffers_path)
     pieces = cover_pieces(piece_areas(roads, tree_layer(trees, layers.catalogue, srid)))
-    pieces.orderBy("buffer", "trees", F.desc("pct_in")).write.mode("overwrite").parquet(pieces_path)
+    write_pieces(pieces, pieces_path)
     share = tree_cover_share(spark.read.parquet(pieces_path))
     scored = street_view.street_view_index(roads, layers.points, layers.catalogue)
     index = combine_indices(attach_tree_cover(scored, share, keep_treeless=keep_treeless))

@@ -123,28 +123,17 @@ def srid_of(df: DataFrame, geom: str = "geom") -> int | None:
     return int(meta["srid"]) if "srid" in meta else None
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over every core when its files give fewer splits than the cluster has cores.
-
-    Geometry layers feed per-row NumPy work (validity, repair, buffers,
-    reprojection) whose cost is far above the cost of moving the row; a
-    small layer stored in one or two row groups would otherwise run that
-    work on one or two cores.  A large layer already has enough splits and
-    is left alone, so no shuffle is added at scale.  Only call this on a
-    plain scan (no shuffle below it): counting its partitions plans the scan
-    without running anything.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored layer ``<folder>/<name>.parquet`` against its declared schema."""
+    """Read one stored layer ``<folder>/<name>.parquet`` against its declared schema.
+
+    A layer stored in few row groups gives few tasks. Set ``streetcanopy.layer.partitions``
+    to deal its rows out to that many; by default they stay as they are stored.
+    """
     df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
     if name in LAYER_SCHEMAS:
-        df = spread(conform(df, LAYER_SCHEMAS[name]))
+        df = conform(df, LAYER_SCHEMAS[name])
+        partitions = spark.conf.get("streetcanopy.layer.partitions", None)
+        df = df.repartition(int(partitions)) if partitions else df
     return df
 
 

@@ -105,11 +105,9 @@ def classify_rows(df: DataFrame, layer: str, known_srids: list[int]) -> DataFram
     return with_first.select(*cols, outcome.alias("outcome"))
 
 
-def catalogue_srids(refs: DataFrame, limit: int = 10000) -> list[int]:
-    """EPSG codes listed in the catalogue (a small table; its size is checked)."""
-    rows = refs.select("srid").where(F.col("srid").isNotNull()).distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"spatial reference catalogue has more than {limit} rows")
+def catalogue_srids(refs: DataFrame) -> list[int]:
+    """EPSG codes listed in the catalogue (one for each coordinate system that exists)."""
+    rows = refs.select("srid").where(F.col("srid").isNotNull()).distinct().collect()
     return sorted(int(r[0]) for r in rows)
 
 

@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from streetcanopy.plans import land_use, points, reports, roads, street_view, trees
+from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, trees
 
 
 def rows_of(df, key):
@@ -136,7 +136,6 @@ def test_jobs_run_on_odd_rows(spark, data_root, job):
 
 
 def test_refresh_equals_full_rebuild_and_is_idempotent(spark, small):
-    from streetcanopy.plans import refresh
     from streetcanopy.sources.layers import load_layers
 
     root = os.path.join(spark.conf.get("streetcanopy.output.dir"), "refresh-test")
@@ -152,10 +151,20 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, small):
     assert second == got
 
 
+def test_refresh_leaves_segments_without_geometry_unscored(spark, data_root, tmp_path):
+    odd = f"{data_root}/odd"
+    merged = refresh.green_index_refresh_job(spark, odd, root=str(tmp_path / "index"))
+    full = land_use.full_green_index_job(spark, odd).select("road_id", "buf_area", "gsv_gvi", "gvi_source")
+    listed = lambda df: sorted(
+        (r.road_id, round(r.buf_area or 0, 3), r.gvi_source, r.gsv_gvi) for r in df.select(*full.columns).collect())
+    got, want = listed(merged), listed(full)
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r[3] for r in got] == pytest.approx([r[3] for r in want])
+
+
 def test_resurvey_refresh_equals_rebuild_on_merged_layer(spark, small):
     from pyspark.sql import functions as F
 
-    from streetcanopy.plans import refresh
     from streetcanopy.plans.trees import merge_resurvey
     from streetcanopy.sources.layers import load_layers
 

@@ -75,3 +75,16 @@ def test_jenks_on_bins_splits_obvious_groups():
     s = np.array(vals)
     ends = jenks_on_bins(n, s, s * s, 3)
     assert ends == [2, 4, 7]
+
+
+def test_holes_that_cross_fill_or_overlap_are_invalid():
+    shell = square(0, 0, 10)
+    invalid = {
+        "crosses the shell": [shell, square(8, 2, 5)],
+        "equals the shell": [shell, shell],
+        "overlaps another hole": [shell, square(2, 2, 3), square(4, 4, 3)],
+    }
+    for name, rings in invalid.items():
+        assert "ring_crossing" in K.fast_validity([rings]), name
+    assert not K.fast_validity([[shell, square(2, 2, 2), square(4, 4, 2)]])
+    assert not K.fast_validity([[shell, square(1, 1, 2), square(5, 5, 2)]])
