@@ -60,8 +60,9 @@ def round_half_away(col, places: int, precision: int = 20):
     return F.round(col.cast("decimal(38,12)"), places).cast(f"decimal({precision},{places})")
 
 
-def cover_pieces(pieces: DataFrame, road_id: str = "road_id", tree_id: str = "tree_id") -> DataFrame:
-    """One row per distinct road row and tree that meet: trees, buffer, buf_area, area_piece, pct_in."""
+def cover_pieces(pieces: DataFrame, road_id: str = "road_id", tree_id: str = "tree_id",
+                 extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per distinct road row and tree that meet: trees, buffer, buf_area, area_piece, pct_in, extra."""
     copies = pieces.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("n_rows"))))
     return copies.select(
         F.col(tree_id).alias("trees"),
@@ -69,6 +70,7 @@ def cover_pieces(pieces: DataFrame, road_id: str = "road_id", tree_id: str = "tr
         F.col("buf_area"),
         round_half_away(F.col("overlap_area"), 2).alias("area_piece"),
         round_half_away(F.col("overlap_area") / F.col("buf_area") * 100, 1).alias("pct_in"),
+        *extra,
     )
 
 

@@ -220,6 +220,27 @@ def cover_by_height_class_job(spark: SparkSession, folder: str) -> DataFrame:
         "road_id", "cover_class", "n_trees", "area", (F.col("area") / F.col("_buf") * 100).alias("pct"))
 
 
+def tree_cover_share_by_survey_year_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each road's tree cover by survey year, every year of the layer shown for every road that meets a tree."""
+    layers = load_layers(spark, folder, points=False)
+    srid = network_srid(layers.roads, layers.catalogue)
+    years = sorted(r[0] for r in layers.trees.select("survey_year").distinct().collect())
+    trees = land_use.tree_layer(layers.trees, layers.catalogue, srid, extra=("survey_year",))
+    found = land_use.piece_areas(layers.roads, trees, extra=("survey_year",))
+    pieces = land_use.cover_pieces(found, extra=("survey_year",))
+    per_year = pieces.groupBy("buffer", "buf_area", "survey_year").agg(
+        F.count_distinct("trees").alias("n_trees"), F.sum("area_piece").alias("area"), F.sum("pct_in").alias("pct"))
+    roads = per_year.groupBy("buffer", "buf_area").agg(F.map_from_entries(F.collect_list(
+        F.struct("survey_year", F.struct("n_trees", "area", "pct")))).alias("by_year"))
+    shown = roads.withColumn("survey_year", F.explode(F.array(*[F.lit(y) for y in years]).cast("array<int>")))
+    share = F.try_element_at("by_year", F.col("survey_year"))
+    return shown.select(
+        "buffer", "buf_area", "survey_year",
+        F.coalesce(share["n_trees"], F.lit(0)).cast("long").alias("n_trees"),
+        F.coalesce(share["area"], F.lit(0)).cast("decimal(20,2)").alias("lu_area"),
+        F.coalesce(share["pct"], F.lit(0)).cast("decimal(20,1)").alias("lu_gvi"))
+
+
 def tree_road_reach_job(spark: SparkSession, folder: str) -> DataFrame:
     layers = load_layers(spark, folder, points=False)
     srid = network_srid(layers.roads, layers.catalogue)

@@ -177,3 +177,15 @@ def test_resurvey_refresh_equals_rebuild_on_merged_layer(spark, small):
     want = land_use.full_green_index(layers.roads, layers.points, merged, layers.catalogue).select(*cols)
     key = ["road_id", "buf_area"]
     assert_same(rows_of(got, key), rows_of(want, key), key)
+
+
+def test_cover_by_survey_year_adds_up_to_the_share(spark, small):
+    by_year = reports.tree_cover_share_by_survey_year_job(spark, small).collect()
+    years, area, pct = {}, {}, {}
+    for r in by_year:
+        key = (r.buffer, round(r.buf_area, 3))
+        years.setdefault(key, []).append(r.survey_year)
+        area[key], pct[key] = area.get(key, 0) + r.lu_area, pct.get(key, 0) + r.lu_gvi
+    assert all(sorted(y) == [2015, 2018] for y in years.values())
+    share = {(r.buffer, round(r.buf_area, 3)): r for r in land_use.tree_cover_share_job(spark, small).collect()}
+    assert {k: (r.lu_area, r.lu_gvi) for k, r in share.items()} == {k: (area[k], pct[k]) for k in area}
