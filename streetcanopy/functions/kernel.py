@@ -24,6 +24,7 @@ That covers everything the library needs:
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 
 import numpy as np
@@ -259,6 +260,48 @@ class Sweep:
         # vertical sides add nothing to areas or ray tests but keep distances right
         return np.vstack([bottom, right, top, left])
 
+    def polygons(self) -> list[list[np.ndarray]]:
+        """The covered region as valid polygons: shells counter-clockwise, each followed by its holes.
+
+        The outline is what remains of the covered trapezoids' sides once the shared
+        ones cancel.  Pieces that meet only at a point become separate polygons.
+        """
+        if self.empty or not self.inside.any():
+            return []
+        k = np.nonzero(self.inside)[0]
+        slab, low, high = self.s[k], self.e[k], self.e[k + 1]
+        xs = np.append(self.xa, self.xb[-1])
+        corners = [(slab, low), (slab + 1, low), (slab + 1, high), (slab, high)]
+        at = np.concatenate([b for b, _ in corners])
+        y = np.concatenate([self._y_at(e, xs[b]) for b, e in corners])
+        # corners of one slab boundary closer than a tenth of a micrometre are one vertex
+        order = np.lexsort((y, at))
+        new = np.r_[True, (np.diff(at[order]) != 0) | (np.diff(y[order]) > 1e-7)]
+        vertex = np.empty(len(order), dtype=np.int64)
+        vertex[order] = np.cumsum(new) - 1
+        xy = np.column_stack([xs[at[order][new]], y[order][new]])
+        v00, v10, v11, v01 = vertex.reshape(4, -1)
+        # vertices of a boundary are numbered upwards, so its sides are steps between neighbours
+        up = np.zeros(len(xy) + 1, dtype=np.int64)
+        for v, d in ((v10, 1), (v11, -1), (v00, -1), (v01, 1)):
+            np.add.at(up, v, d)
+        up = np.cumsum(up)
+        rising, falling = np.nonzero(up > 0)[0], np.nonzero(up < 0)[0]
+        tail = np.concatenate([v00, v11, rising, falling + 1])
+        head = np.concatenate([v10, v01, rising + 1, falling])
+        source = np.concatenate([low, high, np.full(len(rising) + len(falling), -1)])
+        pairs = list(zip(tail.tolist(), head.tolist()))
+        times = Counter(pairs)
+        sides = {(a, b): e for (a, b), e in zip(pairs, source.tolist()) if times[a, b] > times.get((b, a), 0)}
+        rings = [xy[r] for r in _simple_rings(sides, xy)]
+        shells = sorted((r for r in rings if signed_area(r) > 0), key=signed_area)
+        parts = [[r] for r in shells]
+        for hole in (r for r in rings if signed_area(r) < 0):
+            owner = next((p for p in parts if _point_in_ring(0.5 * (hole[0] + hole[1]), p[0])), None)
+            if owner is not None:
+                owner.append(hole)
+        return [[r + self.origin for r in p] for p in parts]
+
     def _y_at(self, edges, xs):
         return self.y0[edges] + (xs - self.x0[edges]) * self.slope[edges]
 
@@ -357,8 +400,44 @@ class Sweep:
         return len(parts), len(holes)
 
 
-def region_area(groups: Sequence[Group], classes: Sequence[int] | None = None) -> float:
-    return Sweep(groups, classes).area()
+def _simple_rings(sides: dict[tuple[int, int], int], xy: np.ndarray) -> list[list[int]]:
+    """Join directed sides, covered ground on their left, into closed rings that visit no vertex twice.
+
+    Where several rings meet, a ring goes on along the ground it came by.  Vertices
+    between two sides cut from the same edge are left out.
+    """
+    leaving: dict[int, list[int]] = {}
+    for a, b in sides:
+        leaving.setdefault(a, []).append(b)
+
+    def angle(a: int, b: int) -> float:
+        return math.atan2(xy[b, 1] - xy[a, 1], xy[b, 0] - xy[a, 0])
+
+    rings = []
+    for first in list(leaving):
+        while leaving[first]:
+            path, place, v = [first], {first: 0}, leaving[first].pop()
+            while True:
+                if v in place:
+                    ring = path[place[v]:]
+                    for u in ring[1:]:
+                        del place[u]
+                    path = path[:place[v] + 1]
+                    kinds = [sides[a, b] for a, b in zip(ring, ring[1:] + ring[:1])]
+                    ring = [u for u, before, after in zip(ring, kinds[-1:] + kinds, kinds) if before != after]
+                    if len(ring) > 2:
+                        rings.append(ring + ring[:1])
+                    if v == first:
+                        break
+                else:
+                    place[v] = len(path)
+                    path.append(v)
+                nexts = leaving[v]
+                if not nexts:
+                    raise ValueError("the outline of a region is not closed")
+                back = angle(v, path[-2])
+                v = nexts.pop(min(range(len(nexts)), key=lambda i: (back - angle(v, nexts[i])) % (2 * math.pi)))
+    return rings
 
 
 def even_odd_area(rings: Sequence[Ring]) -> float:
@@ -511,27 +590,6 @@ def straight_buffer_area(length: float, radius: float, quad_segs: int = 8) -> fl
 # Validity (OGC simple features)
 # ---------------------------------------------------------------------------
 
-def _ring_self_contact(r: np.ndarray) -> bool:
-    """A closed ring crosses or touches itself other than at the closing vertex."""
-    r = close_ring(dedupe_consecutive(close_ring(r)))
-    n = len(r) - 1
-    if n < 3:
-        return False
-    segs = np.hstack([r[:-1], r[1:]])
-    # any non-adjacent edges that meet
-    for i in range(n):
-        others = [j for j in range(i + 2, n) if not (i == 0 and j == n - 1)]
-        if others and segments_touch(segs[i:i + 1], segs[others]):
-            return True
-    # adjacent edges folding back onto each other (a spike)
-    d = np.diff(r, axis=0)
-    nxt = np.roll(d, -1, axis=0)
-    cross = d[:, 0] * nxt[:, 1] - d[:, 1] * nxt[:, 0]
-    dot = d[:, 0] * nxt[:, 0] + d[:, 1] * nxt[:, 1]
-    scale = 1e-12 * (np.hypot(d[:, 0], d[:, 1]) * np.hypot(nxt[:, 0], nxt[:, 1]))
-    return bool(np.any((np.abs(cross) <= scale) & (dot < 0)))
-
-
 def _point_in_ring(pt, r: np.ndarray) -> bool:
     x, y = pt
     r = close_ring(r)
@@ -542,59 +600,10 @@ def _point_in_ring(pt, r: np.ndarray) -> bool:
     return bool(np.count_nonzero(cond & (xi > x)) % 2)
 
 
-def validity_reasons(polygons: Sequence[Sequence[np.ndarray]]) -> dict[str, bool]:
-    """Why a polygon or multipolygon breaks OGC validity (empty dict when valid).
-
-    Keys: ``self_crossing`` (a ring crosses or touches itself),
-    ``collapsed`` (a ring under 4 vertices or enclosing zero area),
-    ``ring_crossing`` (rings of a part cross, or a hole lies outside its
-    shell or inside another hole) and ``overlapping_parts`` (parts share area).
-    Orientation, repeated consecutive vertices and a one-part MultiPolygon
-    are not faults.
-    """
-    reasons: dict[str, bool] = {}
-    parts = []
-    for part in polygons:
-        rings = [close_ring(dedupe_consecutive(np.asarray(r, dtype=float).reshape(-1, 2))) for r in part]
-        rings = [r for r in rings if len(r)]
-        if not rings:
-            continue
-        parts.append(rings)
-        for r in rings:
-            if len(r) < 4 or even_odd_area([r]) <= 1e-12 * (1 + np.ptp(r[:, 0]) * np.ptp(r[:, 1])):
-                reasons["collapsed"] = True
-            elif _ring_self_contact(r):
-                reasons["self_crossing"] = True
-        shell, holes = rings[0], rings[1:]
-        for h_i, h in enumerate(holes):
-            contact = segments_touch(_segments([shell]), _segments([h]))
-            inside = _point_in_ring(h[0], shell) or _point_in_ring(0.5 * (h[0] + h[1]), shell)
-            if not inside:
-                reasons["ring_crossing"] = True
-            elif contact:
-                # touching at one point is allowed; crossing is not
-                if even_odd_area([shell, h]) < abs(signed_area(shell)) - abs(signed_area(h)) - 1e-9 * (1 + abs(signed_area(shell))):
-                    reasons["ring_crossing"] = True
-            for other in holes[h_i + 1:]:
-                if _point_in_ring(other[0], h) or _point_in_ring(h[0], other):
-                    reasons["ring_crossing"] = True
-    if len(parts) > 1:
-        areas = [Sweep([p]).area() for p in parts]
-        union = Sweep(parts).area()  # one class: covered by any part
-        if sum(areas) - union > 1e-9 * (1.0 + sum(areas)):
-            reasons["overlapping_parts"] = True
-    return reasons
-
-
-def is_valid(polygons) -> bool:
-    return not validity_reasons(polygons)
-
-
-def repaired_topology(polygons) -> tuple[float, int]:
-    """(area, parts) of the even-odd repair of all rings of all parts together."""
+def rebuilt(polygons) -> list[list[np.ndarray]]:
+    """Valid polygons of the ground that an odd number of the rings of all parts enclose."""
     rings = [np.asarray(r, dtype=float).reshape(-1, 2) for part in polygons for r in part]
-    sw = Sweep([rings])
-    return sw.area(), sw.topology()[0]
+    return Sweep([rings]).polygons()
 
 
 def valid_topology(polygons) -> tuple[float, int]:
@@ -667,10 +676,14 @@ def ring_self_contact_fast(r: np.ndarray) -> bool:
 
 
 def fast_validity(polygons) -> dict[str, bool]:
-    """Same reasons as :func:`validity_reasons`, with vectorised edge tests.
+    """Why a polygon or multipolygon breaks OGC validity (empty dict when valid).
 
-    Expensive exact checks (areas of unions) run only when a cheap test
-    finds contact between rings or parts.
+    Keys: ``self_crossing`` (a ring crosses or touches itself), ``collapsed`` (a
+    ring under 4 vertices or enclosing zero area), ``ring_crossing`` (rings of a
+    part cross, or a hole lies outside its shell or inside another hole) and
+    ``overlapping_parts`` (parts share area).  Orientation, repeated consecutive
+    vertices and a one-part MultiPolygon are not faults.  Expensive exact checks
+    run only when a cheap test finds contact between rings or parts.
     """
     reasons: dict[str, bool] = {}
     parts = []

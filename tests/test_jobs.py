@@ -5,8 +5,10 @@ from __future__ import annotations
 import math
 import os
 
+import numpy as np
 import pytest
 
+from streetcanopy.functions import kernel
 from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, trees
 
 
@@ -118,10 +120,16 @@ def test_quantile_classes_are_balanced(spark, small):
     assert set(classes) <= set(range(0, 10))
 
 
-def test_repair_keeps_every_row(spark, small):
-    repaired = trees.repair_polygons_job(spark, small)
+def test_repair_stores_valid_shapes_and_keeps_every_row(spark, small, tmp_path):
+    repaired = trees.repair_polygons_job(spark, small, str(tmp_path / "trees"))
     raw = spark.read.parquet(os.path.join(small, "tree_cover.parquet"))
     assert repaired.count() == raw.count()
+    invalid = {r.tree_id for r in trees.invalid_polygons_job(spark, small).collect()}
+    assert invalid == {r.tree_id for r in repaired.where("not was_valid").collect()}
+    for r in spark.read.parquet(str(tmp_path / "trees")).where("not was_valid").collect():
+        shape = [[np.array(ring, float) for ring in part] for part in r.geom.polygons]
+        assert not kernel.fast_validity(shape)
+        assert kernel.valid_topology(shape) == (pytest.approx(r.area), r.n_parts)
 
 
 @pytest.mark.parametrize("job", [

@@ -9,6 +9,10 @@ import numpy as np
 from streetcanopy.functions import kernel as K
 
 
+def region_area(groups, classes=None):
+    return K.Sweep(groups, classes).area()
+
+
 def square(x0, y0, s, ccw=True):
     r = np.array([[x0, y0], [x0 + s, y0], [x0 + s, y0 + s], [x0, y0 + s], [x0, y0]], dtype=float)
     return r if ccw else r[::-1]
@@ -27,12 +31,12 @@ def test_even_odd_area_of_shell_with_hole_any_orientation():
 
 def test_union_of_overlapping_squares_counts_overlap_once():
     a, b = square(0, 0, 2), square(1, 1, 2)
-    assert math.isclose(K.region_area([[a], [b]]), 7.0, rel_tol=1e-12)
+    assert math.isclose(region_area([[a], [b]]), 7.0, rel_tol=1e-12)
 
 
 def test_intersection_area_uses_classes():
     a, b = square(0, 0, 2), square(1, 1, 2)
-    assert math.isclose(K.region_area([[a], [b]], classes=[0, 1]), 1.0, rel_tol=1e-12)
+    assert math.isclose(region_area([[a], [b]], classes=[0, 1]), 1.0, rel_tol=1e-12)
 
 
 def test_point_buffer_ring_is_regular_polygon():
@@ -45,26 +49,51 @@ def test_point_buffer_ring_is_regular_polygon():
 def test_straight_line_buffer_pieces_match_closed_form():
     line = np.array([[0.0, 0.0], [100.0, 0.0]])
     pieces = K.line_buffer_pieces([line], 30.0, 8)
-    area = K.region_area([[p] for p in pieces])
+    area = region_area([[p] for p in pieces])
     assert math.isclose(area, K.straight_buffer_area(100.0, 30.0, 8), rel_tol=1e-9)
 
 
 def test_validity_reasons():
     bow_tie = np.array([[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]], dtype=float)
     flat = np.array([[0, 0], [1, 0], [2, 0], [0, 0]], dtype=float)
-    assert K.validity_reasons([[square(0, 0, 1)]]) == {}
-    assert K.validity_reasons([[square(0, 0, 1, ccw=False)]]) == {}
-    assert "self_crossing" in K.validity_reasons([[bow_tie]])
-    assert "collapsed" in K.validity_reasons([[flat]])
-    assert "overlapping_parts" in K.validity_reasons([[square(0, 0, 2)], [square(1, 1, 2)]])
-    assert "ring_crossing" in K.validity_reasons([[square(0, 0, 1), square(5, 5, 1)]])
-
-
-def test_even_odd_repair_of_bow_tie_keeps_both_lobes():
-    bow_tie = np.array([[0, 0], [2, 2], [2, 0], [0, 2], [0, 0]], dtype=float)
-    area, parts = K.repaired_topology([[bow_tie]])
-    assert math.isclose(area, 2.0, rel_tol=1e-12)
-    assert parts == 2
+    assert K.fast_validity([[square(0, 0, 1)]]) == {}
+    assert K.fast_validity([[square(0, 0, 1, ccw=False)]]) == {}
+    assert "self_crossing" in K.fast_validity([[bow_tie]])
+    assert "collapsed" in K.fast_validity([[flat]])
+    assert "overlapping_parts" in K.fast_validity([[square(0, 0, 2)], [square(1, 1, 2)]])
+    assert "ring_crossing" in K.fast_validity([[square(0, 0, 1), square(5, 5, 1)]])
+
+
+def test_rebuilt_shapes_are_valid_and_cover_the_odd_ground():
+    bow_tie = np.array([[0, 0], [10, 10], [10, 0], [0, 10], [0, 0]], dtype=float)
+    touching = np.array([[0, 5], [5, 2], [5, 8], [0, 5]], dtype=float)
+    big = square(0, 0, 10)
+    shapes = [
+        ([[bow_tie]], 50.0, [1, 1]),
+        ([[big], [square(5, 5, 10)]], 150.0, [1, 1]),
+        ([[big, square(5, 2, 8)]], 84.0, [1, 1]),
+        ([[big, big]], 0.0, []),
+        ([[big, touching]], 85.0, [2]),
+        ([[big, square(2, 2, 3)], [square(3, 3, 1)]], 92.0, [1, 2]),
+    ]
+    for shape, area, rings in shapes:
+        found = K.rebuilt(shape)
+        assert math.isclose(K.valid_topology(found)[0], area, abs_tol=1e-9)
+        assert [len(part) for part in found] == rings
+        assert not K.fast_validity(found)
+
+
+def test_random_shapes_are_rebuilt_valid():
+    rng = np.random.default_rng(4)
+    for k in range(120):
+        shape = []
+        for _ in range(rng.integers(1, 3)):
+            free, grid = rng.random((rng.integers(4, 10), 2)) * 300 + [4e5, 7e6], rng.integers(0, 6, (rng.integers(4, 10), 2))
+            shape.append([K.close_ring(grid if k % 2 else free)])
+        found, region = K.rebuilt(shape), K.Sweep([[r for part in shape for r in part]])
+        assert math.isclose(K.valid_topology(found)[0], region.area(), rel_tol=1e-6, abs_tol=1e-6)
+        assert len(found) == region.topology()[0]
+        assert not K.fast_validity(found)
 
 
 def test_jenks_on_bins_splits_obvious_groups():
