@@ -7,10 +7,11 @@ stays. Two documents agree at a coordinate as often as their weighted Jaccard
 similarity, and one document needs about ``k log k`` darts, however long it is.
 
 Documents that agree on a whole band of coordinates are candidates. Within a band
-they are put in a random order and each is compared with its next neighbours only,
-so a group of copies gives as many pairs as it has members and not their square;
-the order differs from band to band. Compared pairs are verified on their whole
-shingle sets, and classes are the connected components of those that pass.
+they are put in a random order and each is first compared with its next neighbours,
+which joins a group of copies with as many pairs as it has members and not their
+square. Where a band's bucket then still holds several classes, all its members of
+different classes are compared, block by block. Compared pairs are verified on their
+whole shingle sets, and classes are the connected components of those that pass.
 """
 
 from __future__ import annotations
@@ -114,8 +115,8 @@ def neighbour_pairs(members: DataFrame, reach: int) -> DataFrame:
     """Distinct pairs ``a < b`` of members that lie within ``reach`` places in a bucket's random order.
 
     ``members`` has ``bucket, id``. Rows are dealt by ranges of bucket and order, so
-    a huge bucket is spread over many tasks. A bucket that is cut between two tasks
-    misses the few pairs across the cut; its members meet again in other bands.
+    a huge bucket is spread over many tasks. Pairs across the cut between two tasks
+    are left to ``crossing_links``.
     """
     id_type = members.schema["id"].dataType.simpleString()
     ordered = members.withColumn("place", F.xxhash64("id", "bucket"))
@@ -148,6 +149,70 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
 
 
+def common_counts(elements: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of elements that each set named in ``left`` has in common with each in ``right``."""
+    _, at, uses = np.unique(elements, return_inverse=True, return_counts=True)
+    at, owner = at[uses[at] > 1], owner[uses[at] > 1]
+    order = np.argsort(at, kind="stable")
+    at, owner = at[order], owner[order]
+    at = np.cumsum(np.diff(at, prepend=at[:1]) > 0)
+    counts, most = np.zeros((len(left), len(right)), np.float32), 4096
+    for start in range(0, int(at[-1]) + 1 if len(at) else 0, most):
+        low, high = np.searchsorted(at, [start, start + most])
+        has = np.zeros((max(left.max(), right.max()) + 1, at[high - 1] - start + 1), np.float32)
+        has[owner[low:high], at[low:high] - start] = 1
+        counts += has[left] @ has[right].T
+    return counts
+
+
+def crossing_links(members: DataFrame, sets: DataFrame, classes: DataFrame, least: float, block: int = 1000) -> DataFrame:
+    """Similar pairs ``a < b`` that share a bucket and are in different ``classes``.
+
+    Only buckets that hold several classes are looked at. Their members are dealt to
+    blocks, and every two blocks of a bucket meet in one group, so each pair is
+    compared however many members a bucket has.
+    """
+    id_type = members.schema["id"].dataType.simpleString()
+    placed = members.join(classes, "id", "left").select("bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
+    mixed_buckets = placed.groupBy("bucket").agg(
+        F.min("class_id").alias("low"), F.max("class_id").alias("high"), F.ceil(F.count("*") / block).cast("int").alias("blocks")
+    )
+    dealt = placed.join(mixed_buckets.where("low <> high").select("bucket", "blocks"), "bucket")
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("id", F.lit(1)), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    dealt = dealt.select("bucket", "id", "class_id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, of, own = (table[c].to_numpy() for c in ("id", "class_id", "own"))
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
+        left, right = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        if not len(left) or not len(right):
+            return pa.table({"a": table["id"][:0], "b": table["id"][:0]})
+        sizes = table["shingles"].combine_chunks().value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        shared = common_counts(table["shingles"].combine_chunks().flatten().to_numpy(), owner, left, right)
+        close = shared >= least * (sizes[left][:, None] + sizes[right] - shared)
+        x, y = np.nonzero(close & (of[left][:, None] != of[right]))
+        x, y = left[x], right[y]
+        swap = ids[x] > ids[y]
+        low, high = np.where(swap, y, x), np.where(swap, x, y)
+        return pa.table({"a": table["id"].take(pa.array(low)), "b": table["id"].take(pa.array(high))})
+
+    found = dealt.join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return found.distinct()
+
+
+def similar_links(members: DataFrame, sets: DataFrame, least: float, reach: int) -> DataFrame:
+    """Verified pairs that connect all members (``bucket, id``) which share a bucket and are similar.
+
+    Of two similar members that share a bucket, either the pair itself is a link or
+    other links join them.
+    """
+    near = stored(similar_pairs(neighbour_pairs(members, reach), sets, least), "similar")
+    return near.union(stored(crossing_links(members, sets, components(near), least), "crossing"))
+
+
 def near_classes(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -163,14 +228,15 @@ def near_classes(
     With 20 bands of 4 coordinates two documents of similarity 0.8 share a band with
     a probability above 0.9999. A document without a word (null and empty texts) is a
     class of its own; one without an identifier is left out; rows that repeat an
-    identifier are one document. ``n_links`` counts the verified links of the node.
+    identifier are one document. ``n_links`` counts the links by which the node was
+    joined to its class, not all documents similar to it.
     """
     signed = stored(signatures(docs, id_col, text_col, bands, rows), "signatures")
     members = stored(merged_runs(signed.select("id", "digest", "check"), "smallest"), "members")
     nodes = members.where("id = keep_id").select("id").distinct()
     picked = signed.join(nodes, "id", "left_semi")
-    pairs = neighbour_pairs(picked.select("id", F.explode("bands").alias("bucket")), reach)
-    links = stored(similar_pairs(pairs, signed.select("id", "shingles").dropDuplicates(["id"]), similarity), "similar")
+    buckets = picked.select("id", F.explode("bands").alias("bucket"))
+    links = similar_links(buckets, signed.select("id", "shingles").dropDuplicates(["id"]), similarity, reach)
     classes = components(links).withColumnRenamed("id", "keep_id")
     counts = links.select(F.explode(F.array("a", "b")).alias("keep_id")).groupBy("keep_id").agg(F.count("*").alias("n_links"))
     known = nodes.withColumnRenamed("id", "keep_id").join(classes, "keep_id", "left").join(counts, "keep_id", "left")

@@ -24,7 +24,7 @@ from streetcanopy.llm.blocks import BLOCK_SQL, SHARED_SQL, shared_records, sifte
 from streetcanopy.llm.components import components
 from streetcanopy.llm.exact_dedup import merged_runs
 from streetcanopy.llm.hashing import SHINGLE, mixed, shingle_hashes, sliding_min, text_slices, word_hashes, word_places
-from streetcanopy.llm.near_dedup import neighbour_pairs, similar_pairs
+from streetcanopy.llm.near_dedup import similar_links
 from streetcanopy.llm.tables import documents, stored
 from streetcanopy.session import ship_package
 
@@ -147,8 +147,9 @@ def repeated_paragraphs(
     cut = texts.join(wanted, "id").select("id", "body", "starts").mapInArrow(_cut(bands, rows), schema)
     paragraphs = stored(cut, "paragraphs")
     texts_once = paragraphs.select(F.col("digest").alias("id"), "bands", "shingles").dropDuplicates(["id"])
-    pairs = neighbour_pairs(texts_once.select("id", F.explode("bands").alias("bucket")), reach=4)
-    classes = components(similar_pairs(pairs, texts_once, similarity)).withColumnRenamed("id", "digest")
+    buckets = texts_once.select("id", F.explode("bands").alias("bucket"))
+    links = similar_links(buckets, texts_once.select("id", "shingles"), similarity, reach=4)
+    classes = components(links).withColumnRenamed("id", "digest")
     member = F.coalesce("class_id", "digest")
     leaves = paragraphs.select("id", "digest").join(classes, "digest", "left").select("id", member.alias("digest"), member.alias("check"))
     kept = merged_runs(stored(leaves.distinct(), "paragraph-classes"), "smallest")

@@ -65,6 +65,20 @@ def test_near_classes_match_brute_force(corpus, rows):
     assert len(found) == len(sets)
 
 
+def test_similar_pair_is_found_in_a_crowd_of_less_similar_texts(spark):
+    """Every set shares a bucket with all others; only two of them are similar, too far apart in order to be neighbours."""
+    shared = list(range(85))
+    sets = [(k, shared + [1000 * (k + 1) + n for n in range(15)]) for k in range(300)]
+    for a, b in ((7, 211), (30, 31)):
+        sets[b] = (b, sets[a][1][:-4] + [-1, -2, -3, -4 - b])
+    sets = spark.createDataFrame(sets, "id long, shingles array<int>")
+    members = sets.selectExpr("id", "explode(array(5L, 6L)) as bucket")
+    assert {tuple(r) for r in near_dedup.similar_links(members, sets, 0.8, 1).collect()} == {(7, 211), (30, 31)}
+    alone = spark.createDataFrame([], "id long, class_id long")
+    found = near_dedup.crossing_links(members, sets, alone, 0.8, block=70)
+    assert sorted(map(tuple, found.collect())) == [(7, 211), (30, 31)]
+
+
 def test_repeated_bytes_match_brute_force(corpus, rows):
     first, want = {}, {}
     for doc, text in sorted({(r[0], r[1] or "") for r in rows}):
