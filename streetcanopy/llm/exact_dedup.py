@@ -69,9 +69,19 @@ def copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "largest") -> DataFrame:
-    """The documents that stay, with all their columns."""
-    gone = copy_groups(docs, id_col, text_col, keep).where(~F.col("kept")).select(F.col(id_col).alias("_gone")).distinct()
-    return docs.join(gone, docs[id_col].eqNullSafe(gone["_gone"]), "left_anti")
+    """One document of each group of equal texts, with all its columns.
+
+    Documents are told apart by identifier and text together, as identifiers may be
+    null or repeated. Of rows that repeat both, one stays.
+    """
+    groups = copy_groups(docs, id_col, text_col, keep).select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), "kept")
+    marks = groups.groupBy("_id", "_digest").agg(F.max("kept").alias("_repeated"), F.count("*").alias("n")).where("not _repeated or n > 1")
+    marks = stored(marks.drop("n"), "copies")
+    text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
+    rows = docs.withColumn("_sha256", F.sha2(text, 256))
+    marked = rows.join(marks, rows[id_col].eqNullSafe(marks["_id"]) & (rows["_sha256"] == marks["_digest"]), "left")
+    once = marked.where("_repeated").dropDuplicates(["_id", "_digest"])
+    return marked.where("_repeated is null").union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:

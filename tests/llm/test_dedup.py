@@ -42,6 +42,13 @@ def test_exact_stage_keeps_one_text_of_each(corpus, rows):
     assert texts == {(t or "").translate(_ASCII_LOWER) for _, t, *_ in rows}
 
 
+def test_exact_stage_keeps_unique_texts_of_null_and_repeated_identifiers(spark):
+    rows = [(None, "a"), (None, "b"), (None, "c"), (None, "C"), (5, "A"), (6, "d"), (6, "e"), (7, "d"), (7, "f"), (7, "f")]
+    left = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text.lower() for r in left) == list("abcdef")
+    assert {(5, "A"), (None, "b"), (6, "e"), (7, "d"), (7, "f")} <= {tuple(r) for r in left}
+
+
 def test_components_of_chain_star_and_pair(spark):
     links = {(k, k + 1) for k in range(40)} | {(100, 100 + k) for k in range(1, 30)} | {(201, 200)}
     got = {r.id: r.class_id for r in components(spark.createDataFrame(sorted(links), "a long, b long")).collect()}
