@@ -96,12 +96,12 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def guessed_spans(text: str, taken: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Credential values outside the spans already taken that are hard to guess."""
+    """Credential values that are hard to guess and not wholly inside a span already taken."""
     low = text.lower()
     if not any(h in low for h in _HINTS):
         return []
     values = [(m.start(1), m.end(1), "value") for m in _VALUE.finditer(text) if guess_cost(m[1]) >= HARD_TO_GUESS]
-    return [v for v in values if not any(s < v[1] and v[0] < e for s, e, _ in taken)]
+    return [v for v in values if not any(s <= v[0] and v[1] <= e for s, e, _ in taken)]
 
 
 def _listed(spans: list[tuple[int, int, str]]) -> str:
