@@ -1,12 +1,14 @@
 """Prepare a text corpus for training: filter, deduplicate, mix and encode.
 
 Each stage takes the documents that the one before kept and returns those it keeps,
-with the columns of the input; the last adds the token ids.
+with the columns of the input; the last adds the token ids and a digest of the bytes
+that they decode to.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streetcanopy.llm import byte_bpe, exact_dedup, near_dedup, quality_rules, source_mix
 from streetcanopy.llm.tables import documents, stored
@@ -33,8 +35,10 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add the token ids of each text."""
-    return byte_bpe.encode(docs, byte_bpe.read_ranks(byte_bpe.rank_file()))
+    """Add the token ids of each text, and the SHA-256 of the bytes they decode to."""
+    ranks = byte_bpe.read_ranks(byte_bpe.rank_file())
+    encoded = byte_bpe.encode(docs, ranks)
+    return encoded.withColumn("decoded_sha256", F.sha2(byte_bpe.decode(F.col("ids"), ranks), 256))
 
 
 STAGES = [
