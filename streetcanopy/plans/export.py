@@ -12,22 +12,15 @@ from streetcanopy.sources import shapefile
 from streetcanopy.sources.layers import load_layers
 
 
-def prj_text(catalogue, srid: int) -> str:
-    """WKT for the layer's CRS (transverse Mercator grids, which every metric layer here uses)."""
-    c = catalogue[srid]
-    return shapefile.transverse_mercator_wkt(srid, f"EPSG_{srid}", c.lon0, c.k0, c.x0, c.y0)
-
-
 def export_roads(spark: SparkSession, scored: DataFrame, out: str, prj: str) -> None:
     """Write scored roads (with geometry) as one shapefile set per partition under ``out``."""
     shapefile.register(spark)
-    scored.select("road_id", "street_name", "road_class", "gsv_gvi", "geom").write.format(shapefile.FORMAT) \
-        .option("prj", prj).mode("append").save(out)
+    rows = scored.select("road_id", "street_name", "road_class", "gsv_gvi", "geom")
+    rows.write.format(shapefile.FORMAT).options(shape="line", prj=prj).mode("append").save(out)
 
 
 def read_roads(spark: SparkSession, out: str) -> DataFrame:
-    shapefile.register(spark)
-    return spark.read.format(shapefile.FORMAT).load(out)
+    return shapefile.read_layer(spark, out, keep_spaces="true")
 
 
 def scored_roads_export_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -36,7 +29,7 @@ def scored_roads_export_job(spark: SparkSession, folder: str, out: str | None =
     srid = layers.road_srid
     scored = street_view.street_view_index(layers.roads, layers.points, layers.catalogue)
     target = out or run_scratch(spark, "scored_roads_export")
-    export_roads(spark, scored, target, prj_text(layers.catalogue, srid))
+    export_roads(spark, scored, target, shapefile.crs_wkt(layers.catalogue[srid]))
     back = read_roads(spark, target)
     return back.select(
         "road_id", "street_nam", "road_class", "gsv_gvi",
