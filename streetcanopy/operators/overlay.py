@@ -101,22 +101,13 @@ def _straight(parts):
     return None
 
 
-def buffer_polygons(parts, radius: float = RADIUS, quad_segs: int = ROAD_QUAD_SEGS):
-    """(kind, parts of rings) describing a road's buffer.
-
-    A straight two-vertex road or a single point gives its exact buffer
-    polygon ('Polygon', counter-clockwise).  Other roads give the convex
-    pieces whose union is the buffer ('PieceUnion').
-    """
-    seg = _straight(parts)
-    if seg is not None:
-        pieces = kernel.line_buffer_pieces([seg], radius, quad_segs)
-        if len(seg) == 1:
-            return "Polygon", [[pieces[0][::-1]]]
-        end_cap, start_cap = pieces[-1][:-1], pieces[-2][:-1]
-        return "Polygon", [[np.vstack([end_cap, start_cap, end_cap[:1]])]]
-    pieces = kernel.line_buffer_pieces(parts, radius, quad_segs)
-    return "PieceUnion", [[p] for p in pieces]
+def straight_buffer_ring(seg: np.ndarray, radius: float = RADIUS, quad_segs: int = ROAD_QUAD_SEGS) -> np.ndarray:
+    """Buffer outline, counter-clockwise, of a straight two-vertex road or a single point."""
+    pieces = kernel.line_buffer_pieces([seg], radius, quad_segs)
+    if len(seg) == 1:
+        return pieces[0][::-1]
+    end_cap, start_cap = pieces[-1][:-1], pieces[-2][:-1]
+    return np.vstack([end_cap, start_cap, end_cap[:1]])
 
 
 def buffer_of(parts, radius: float = RADIUS, quad_segs: int = ROAD_QUAD_SEGS):
@@ -138,7 +129,7 @@ def road_side(parts, radius: float = RADIUS, quad_segs: int = ROAD_QUAD_SEGS):
     if area is None:
         return None, np.empty((0, 4)), np.empty((0, 4))
     if sw is None:
-        ring = buffer_polygons(parts, radius, quad_segs)[1][0][0]
+        ring = straight_buffer_ring(_straight(parts), radius, quad_segs)
         edges = np.hstack([ring[:-1], ring[1:]])
     else:
         edges = sw.trapezoid_edges()
@@ -364,31 +355,25 @@ def buffer_measures(roads: DataFrame, radius: float = RADIUS, quad_segs: int = R
 
 
 def buffer_geometries(roads: DataFrame, radius: float = RADIUS, quad_segs: int = ROAD_QUAD_SEGS) -> DataFrame:
-    """Each road row with its buffer area and buffer geometry (see :func:`buffer_polygons`)."""
+    """Each road row with ``buf_area``, and its buffer as one merged outline in ``polygons`` (null for no geometry)."""
     from streetcanopy.functions.arrow_geom import rings_to_arrow
 
     base = roads.withColumn("_lines", F.col("geom")["lines"]).drop("geom")
     keep = [c for c in base.columns if c != "_lines"]
 
+    def outline(parts) -> tuple[float | None, list[list[np.ndarray]] | None]:
+        pieces, area, sweep = buffer_of(parts, radius, quad_segs) if parts else ([], None, None)
+        if area is None:
+            return None, None
+        return area, [[straight_buffer_ring(_straight(parts), radius, quad_segs)]] if sweep is None else sweep.polygons()
+
     def run(batches):
         for batch in batches:
-            lines = line_parts(batch.column("_lines"))
-            kinds, rings, areas = [], [], []
-            for parts in lines:
-                if parts is None or not any(len(p) for p in parts):
-                    kinds.append(None)
-                    rings.append(None)
-                    areas.append(None)
-                    continue
-                kind, polys = buffer_polygons(parts, radius, quad_segs)
-                kinds.append(kind)
-                rings.append(polys)
-                areas.append(buffer_of(parts, radius, quad_segs)[1])
-            cols = [batch.column(k) for k in keep] + [pa.array(areas, type=pa.float64()),
-                                                     pa.array(kinds, type=pa.string()), rings_to_arrow(rings)]
-            yield pa.RecordBatch.from_arrays(cols, names=keep + ["buf_area", "buffer_kind", "buffer_polygons"])
-
-    ddl = ", buf_area double, buffer_kind string, buffer_polygons array<array<array<struct<x: double, y: double>>>>"
+            found = [outline(parts) for parts in line_parts(batch.column("_lines"))]
+            areas, shapes = pa.array([a for a, _ in found], pa.float64()), rings_to_arrow([s for _, s in found])
+            yield pa.RecordBatch.from_arrays([*[batch.column(k) for k in keep], areas, shapes], [*keep, "buf_area", "polygons"])
+
+    ddl = ", buf_area double, polygons array<array<array<struct<x: double, y: double>>>>"
     return _with_arrow(base, run, _ddl(base, keep, ddl))
 
 

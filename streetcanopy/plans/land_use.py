@@ -14,22 +14,32 @@ aggregations and equi-joins.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streetcanopy.functions.crs import Crs
+from streetcanopy.functions.crs import Crs, load_catalogue
 from streetcanopy.functions.measure import bounds
 from streetcanopy.operators import overlay
 from streetcanopy.plans import street_view
-from streetcanopy.session import output_path, run_scratch, ship_package
+from streetcanopy.schema import read_table
+from streetcanopy.session import is_complete, output_path, run_scratch, ship_package
+from streetcanopy.sources import shapefile
 from streetcanopy.sources.layers import distinct_roads, load_layers, metric_trees, network_srid
 
 RADIUS = overlay.RADIUS
 
 
+def shape_key(geom: str = "geom") -> F.Column:
+    """A checksum that tells segments apart which share a road ID."""
+    return F.xxhash64(geom)
+
+
 def road_versions(roads: DataFrame, road_id: str = "road_id") -> DataFrame:
     """Distinct (road_id, geometry) with ``n_rows``: how many distinct road rows carry them."""
-    return distinct_roads(roads).groupBy(road_id, "geom").agg(F.count(F.lit(1)).alias("n_rows"))
+    versions = distinct_roads(roads).groupBy(road_id, "geom").agg(F.count(F.lit(1)).alias("n_rows"))
+    return versions.withColumn("shape", shape_key())
 
 
 def tree_layer(trees: DataFrame, catalogue: dict[int, Crs], srid: int, tree_id: str = "tree_id",
@@ -75,10 +85,15 @@ def cover_pieces(pieces: DataFrame, road_id: str = "road_id", tree_id: str = "tr
 
 
 def tree_cover_share(pieces_table: DataFrame) -> DataFrame:
-    """Sum rounded pieces per (buffer, buf_area): lu_area and lu_gvi."""
+    """Sum rounded pieces per (buffer, buf_area): lu_area and lu_gvi.
+
+    Where the pieces carry the ``shape`` of their road, ``shapes`` lists those summed.
+    """
+    shapes = [F.collect_set("shape").alias("shapes")] if "shape" in pieces_table.columns else []
     return pieces_table.groupBy("buffer", "buf_area").agg(
         F.sum("area_piece").cast("decimal(20,2)").alias("lu_area"),
         F.sum("pct_in").cast("decimal(20,1)").alias("lu_gvi"),
+        *shapes,
     )
 
 
@@ -95,23 +110,26 @@ def attach_tree_cover(scored: DataFrame, share: DataFrame, road_id: str = "road_
                       radius: float = RADIUS) -> DataFrame:
     """Join cover sums to scored roads by road ID; treeless roads are dropped unless kept.
 
-    Kept treeless roads get lu_area 0.00, lu_gvi 0.0 and their own buffer
-    area (null for null geometry).
+    Kept treeless roads get lu_area 0.00, lu_gvi 0.0 and their own buffer area (null
+    for null geometry), and ``has_piece`` is false. That holds for each segment without
+    a tree, also where another segment with its ID has some; the sums must then come
+    with their ``shapes``.
     """
     s = share.withColumnRenamed("buffer", road_id)
     if not keep_treeless:
-        return scored.join(s, road_id, "inner")
-    joined = scored.join(s, road_id, "left")
-    matched = joined.where(F.col("lu_gvi").isNotNull()).withColumn("has_piece", F.lit(True))
-    missing = joined.where(F.col("lu_gvi").isNull()).drop("buf_area", "lu_area", "lu_gvi")
-    measured = overlay.buffer_measures(missing.withColumn("_kept_geom", F.col("geom")), radius,
-                                       overlay.ROAD_QUAD_SEGS, topology=False).drop("n_holes")
-    filled = measured.withColumnRenamed("_kept_geom", "geom").withColumns({
-        "lu_area": F.lit(0).cast("decimal(20,2)"),
-        "lu_gvi": F.lit(0).cast("decimal(20,1)"),
-        "has_piece": F.lit(False),
-    })
-    return matched.unionByName(filled.select(*matched.columns))
+        return scored.join(s.drop("shapes"), road_id, "inner")
+    found = F.struct(F.col("buf_area").alias("sum_area"), "lu_area", "lu_gvi", F.lit(True).alias("has_piece"))
+    sums = s.groupBy(road_id).agg(F.collect_list(found).alias("_sums"), F.flatten(F.collect_list("shapes")).alias("_shapes"))
+    none = F.struct(F.lit(None).cast("double").alias("sum_area"), F.lit(0).cast("decimal(20,2)").alias("lu_area"),
+                    F.lit(0).cast("decimal(20,1)").alias("lu_gvi"), F.lit(False).alias("has_piece"))
+    own = F.coalesce(F.array_contains("_shapes", shape_key()), F.lit(False))
+    of_id = F.coalesce("_sums", F.array().cast(sums.schema["_sums"].dataType))
+    rows = scored.join(sums, road_id, "left").select(
+        *scored.columns, F.inline(F.when(own, of_id).otherwise(F.concat(of_id, F.array(none)))))
+    bare = rows.withColumn("_geom", F.col("geom")).withColumn("geom", F.when(~F.col("has_piece"), F.col("geom")))
+    measured = overlay.buffer_measures(bare, radius, overlay.ROAD_QUAD_SEGS, topology=False)
+    return measured.withColumn("buf_area", F.coalesce("sum_area", "buf_area")).withColumnRenamed("_geom", "geom").drop(
+        "sum_area", "n_holes")
 
 
 INDEX_COLUMNS = ("road_id", "street_name", "road_class", "gsv_gvi", "buf_area", "lu_area", "lu_gvi",
@@ -123,7 +141,8 @@ def full_green_index(roads: DataFrame, points: DataFrame, trees: DataFrame, cata
     """Scored roads with tree-cover sums and the combined index (lazy, one plan)."""
     srid = network_srid(roads, catalogue)
     scored = street_view.street_view_index(roads, points, catalogue)
-    pieces = cover_pieces(piece_areas(roads, tree_layer(trees, catalogue, srid), radius=radius))
+    extra = ("shape",) if keep_treeless else ()
+    pieces = cover_pieces(piece_areas(roads, tree_layer(trees, catalogue, srid), radius=radius), extra=extra)
     share = tree_cover_share(pieces)
     return combine_indices(attach_tree_cover(scored, share, keep_treeless=keep_treeless, radius=radius))
 
@@ -169,42 +188,83 @@ def tree_cover_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return tree_cover_share(cover_pieces(piece_areas(layers.roads, tree_layer(layers.trees, layers.catalogue, srid))))
 
 
-def full_green_index_stages(spark: SparkSession, folder: str, out_dir: str, road_id: str = "road_id",
-                            tree_id: str = "tree_id", keep_treeless: bool = False,
-                            names: tuple[str, str, str] = ("road_buffers", "cover_pieces", "full_index"),
-                            roads_table: str = "road_segments", points_table: str = "gvi_points",
-                            trees_table: str = "tree_cover") -> DataFrame:
-    """Build the full index in stored stages and return the stored index.
+@dataclass(frozen=True)
+class Names:
+    """What the caller's layers call the columns that the index needs."""
+
+    road_id: str = "road_id"
+    tree_id: str = "tree_id"
+    point_id: str = "point_id"
+    score: str = "Gvi_Mean"
+
 
-    Stage 1 writes the road buffers (road ID, buffer area and geometry),
-    stage 2 the cover pieces, stage 3 the full index.  Each stage reads the
-    previous stage's stored output, so a failed run can restart from the
-    last complete table, and each write replaces an earlier run.
+def read_location(spark: SparkSession, location: str, layer_format: str) -> DataFrame:
+    """A layer with the EPSG code of its coordinates in ``_crs``.
+
+    Shapefiles state it in their own files; tables hold it in a column ``srid``.
     """
-    layers = load_layers(spark, folder, roads_table=roads_table, points_table=points_table, trees_table=trees_table)
-    roads = layers.roads.withColumnRenamed(road_id, "road_id") if road_id != "road_id" else layers.roads
-    trees = layers.trees.withColumnRenamed(tree_id, "tree_id") if tree_id != "tree_id" else layers.trees
-    srid = network_srid(roads, layers.catalogue)
+    if layer_format == "shapefile":
+        return shapefile.read_layer(spark, location, srid_column="_crs")
+    return spark.read.format(layer_format).load(location).withColumn("_crs", F.col("srid"))
+
+
+def build_network(spark: SparkSession, roads: str, points: str, trees: str, catalogue: dict[int, Crs], out_dir: str,
+                  names: Names = Names(), tables: tuple[str, str, str] = ("road_buffers", "cover_pieces", "full_index"),
+                  layer_format: str = "parquet", restart: bool = False) -> DataFrame:
+    """Full green index of the layers at three locations, in stored stages.
+
+    The result has one row for each distinct road record and tree-cover sum with its
+    ID: all attributes of the road, ``gsv_gvi``, ``buffer`` (the road ID), ``buf_area``,
+    ``lu_area``, ``lu_gvi``, ``comb_gvi``, ``gvi_source`` and the road's ``geom``.
+
+    Three tables are written under ``out_dir``: the road buffers with their outlines,
+    the cover pieces, and the index. A run replaces all of them. With ``restart`` it
+    keeps those that an earlier run finished, and goes on from there.
+    """
+    def layer(location: str, **columns: str) -> DataFrame:
+        kept = [F.col(c).alias(alias) for alias, c in columns.items()]
+        return read_location(spark, location, layer_format).select(*kept, F.col("_crs").alias("srid"), "geom")
+
+    def stage(table: str, write) -> DataFrame:
+        path = f"{out_dir.rstrip('/')}/{table}"
+        if not (restart and is_complete(spark, path)):
+            write(path)
+        return spark.read.parquet(path)
+
+    source = read_location(spark, roads, layer_format)
+    attributes = [c for c in source.columns if c not in ("geom", "_crs")]
+    segments = source.select(F.struct(*attributes).alias("attributes"), F.col(names.road_id).alias("road_id"),
+                             F.col("_crs").alias("srid"), "geom")
+    srid = network_srid(segments, catalogue)
     ship_package(spark)
-    buffers_path, pieces_path, index_path = (f"{out_dir.rstrip('/')}/{n}" for n in names)
-    versions = road_versions(roads)
-    overlay.buffer_geometries(versions).write.mode("overwrite").parquet(buffers_path)
-    pieces = cover_pieces(piece_areas(roads, tree_layer(trees, layers.catalogue, srid)))
-    write_pieces(pieces, pieces_path)
-    share = tree_cover_share(spark.read.parquet(pieces_path))
-    scored = street_view.street_view_index(roads, layers.points, layers.catalogue)
-    index = combine_indices(attach_tree_cover(scored, share, keep_treeless=keep_treeless))
-    index.select(*INDEX_COLUMNS, *[c for c in index.columns if c not in INDEX_COLUMNS]).write.mode(
-        "overwrite").parquet(index_path)
-    stored = spark.read.parquet(index_path)
-    if road_id != "road_id":
-        stored = stored.withColumnRenamed("road_id", road_id)
-    return stored
-
-
-def full_green_index_job(spark: SparkSession, folder: str) -> DataFrame:
-    out_dir = output_path(spark, "full_green_index")
-    return full_green_index_stages(spark, folder, out_dir).select(*INDEX_COLUMNS)
+
+    def write_buffers(path: str) -> None:
+        outlines = overlay.buffer_geometries(road_versions(segments)).withColumnRenamed("road_id", names.road_id)
+        outlines.drop("shape").write.mode("overwrite").parquet(path)
+
+    def write_cover(path: str) -> None:
+        cover = tree_layer(layer(trees, tree_id=names.tree_id), catalogue, srid)
+        write_pieces(cover_pieces(piece_areas(segments, cover)), path)
+
+    def write_index(path: str) -> None:
+        observed = layer(points, point_id=names.point_id, Gvi_Mean=names.score)
+        scored = street_view.street_view_index(segments, observed, catalogue)
+        index = combine_indices(attach_tree_cover(scored, tree_cover_share(pieces)))
+        results = ["gsv_gvi", F.col("road_id").alias("buffer"), "buf_area", "lu_area", "lu_gvi", "comb_gvi", "gvi_source"]
+        index.select("attributes.*", *results, "geom").write.mode("overwrite").parquet(path)
+
+    stage(tables[0], write_buffers)
+    pieces = stage(tables[1], write_cover)
+    return stage(tables[2], write_index)
+
+
+def full_green_index_job(spark: SparkSession, folder: str, restart: bool = False) -> DataFrame:
+    """Full green index of the layers stored in ``folder``."""
+    at = folder.rstrip("/")
+    layers = (f"{at}/{name}.parquet" for name in ("road_segments", "gvi_points", "tree_cover"))
+    catalogue = load_catalogue(read_table(spark, folder, "spatial_refs"))
+    index = build_network(spark, *layers, catalogue, output_path(spark, "full_green_index"), restart=restart)
+    return index.select(*INDEX_COLUMNS)
 
 
 def full_green_index_all_roads_job(spark: SparkSession, folder: str) -> DataFrame:
