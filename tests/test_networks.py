@@ -7,12 +7,15 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from streetcanopy.functions.measure import line_length
 from streetcanopy.operators.components import component_ids
 from streetcanopy.operators.neighbourhoods import disc_sums
 from streetcanopy.plans import street_view
 from streetcanopy.plans.corridors import green_corridors, touching_roads
 from streetcanopy.plans.hot_spots import hot_spots, street_view_hot_spots_job
+from streetcanopy.plans.map_tiles import HALF_WORLD, cut_edges, gvi_map_tiles_job
 
 XY = "struct<x: double, y: double>"
 ROADS = f"road_id long, geom struct<kind: string, points: array<{XY}>, lines: array<array<{XY}>>, polygons: array<array<array<{XY}>>>>"
@@ -101,3 +104,30 @@ def test_roads_link_where_they_cross_touch_or_overlap(spark):
     assert found.keys() == {1, *range(3, 12)}
     assert found[3] == (1, 4, pytest.approx(189.9991)) and found[9] == (9, 1, 0.0)
     assert found[4][:2] == (4, 1) and found[11][:2] == (10, 2)
+
+
+def test_tiles_hold_the_whole_network_at_every_zoom(spark, data_root, tmp_path):
+    folder = f"{data_root}/odd"
+    found = [r.asDict() for r in gvi_map_tiles_job(spark, folder, str(tmp_path)).collect()]
+    assert len({(r["zoom"], r["tile_x"], r["tile_y"], r["gvi_class"]) for r in found}) == len(found)
+    lengths = spark.read.parquet(f"{folder}/road_segments.parquet").distinct().select(line_length(F.col("geom"))).collect()
+    whole = sum(r[0] or 0 for r in lengths)
+    by_class = {z: {c: 0.0 for c in (None, *range(9))} for z in range(8, 15)}
+    for r in found:
+        by_class[r["zoom"]][r["gvi_class"]] += r["length_m"]
+    for sums in by_class.values():
+        assert sum(sums.values()) == pytest.approx(whole)
+        assert list(sums.values()) == pytest.approx(list(by_class[8].values()))
+    stored = spark.read.parquet(str(tmp_path)).where("zoom = 14").collect()
+    for r in stored:
+        x, y = np.array([p for part in r["lines"] for p in part]).T
+        size = 2 * HALF_WORLD / 2**14
+        assert ((x + HALF_WORLD) / size >= r["tile_x"] - 1e-6).all() and ((x + HALF_WORLD) / size <= r["tile_x"] + 1 + 1e-6).all()
+        assert ((HALF_WORLD - y) / size >= r["tile_y"] - 1e-6).all() and ((HALF_WORLD - y) / size <= r["tile_y"] + 1 + 1e-6).all()
+
+
+def test_edges_are_cut_at_grid_lines():
+    start, end = np.array([[0.5, 0.5], [3.0, 1.0], [2.0, 2.0]]), np.array([[2.5, 0.5], [1.0, 1.0], [2.0, 2.0]])
+    edge, a, b = cut_edges(start, end, 1.0)
+    assert edge.tolist() == [0, 0, 0, 1, 1, 2]
+    assert a.tolist() == [0, 0.25, 0.75, 0, 0.5, 0] and b.tolist() == [0.25, 0.75, 1, 0.5, 1, 1]
