@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from streetcanopy.functions import measure
 from streetcanopy.functions.text import normalised_street
 from streetcanopy.operators import overlay
+from streetcanopy.operators.joins import points_in_point_buffers
 from streetcanopy.plans import classes, land_use, street_view
 from streetcanopy.plans.roads import normalised_class
 from streetcanopy.plans.street_view import clean_score
@@ -304,9 +305,12 @@ def classify(scored: DataFrame, breaks: list[float]) -> DataFrame:
 
 
 def quantile_classes_job(spark: SparkSession, folder: str, exact: bool = True) -> DataFrame:
-    scored = _scored(spark, folder)
-    breaks = quantile_breaks(scored, exact=exact)
     name = "quantile_classes" if exact else "quantile_classes_approx"
+    # stored first, so that breaks and classes see the same scores
+    stored = output_path(spark, name, "scored")
+    _scored(spark, folder).select("road_id", "gsv_gvi").write.mode("overwrite").parquet(stored)
+    scored = spark.read.parquet(stored)
+    breaks = quantile_breaks(scored, exact=exact)
     side = spark.createDataFrame([(i, b) for i, b in enumerate(breaks)], "gvi_class int, upper_break double")
     side.write.mode("overwrite").parquet(output_path(spark, name, "breaks"))
     return classify(scored, breaks).select("road_id", "gsv_gvi", "gvi_class")
@@ -316,6 +320,22 @@ def quantile_classes_approx_job(spark: SparkSession, folder: str) -> DataFrame:
     return quantile_classes_job(spark, folder, exact=False)
 
 
+def road_class_centroid_distance_job(spark: SparkSession, folder: str, radius: float = street_view.RADIUS) -> DataFrame:
+    """How far each observation lies from the centroids it scores, and from the segments' farthest vertices.
+
+    One row per point and distinct road record; repeated points and roads count once.
+    """
+    layers = load_layers(spark, folder, trees=False)
+    points = metric_points(layers.points.select("point_id", "srid", "geom"), layers.catalogue, layers.road_srid)
+    points = points.select("point_id", "px", "py").dropDuplicates(["point_id"])
+    roads = with_centroids(distinct_roads(layers.roads)).withColumn("vertices", measure.all_vertices(F.col("geom")))
+    roads = roads.select("road_id", normalised_class().alias("road_class"), "length_m", "cx", "cy", "vertices")
+    pairs = points_in_point_buffers(points, roads, radius, street_view.POINT_QUAD_SEGS)
+    reach = F.transform("vertices", lambda v: F.hypot(v["x"] - F.col("px"), v["y"] - F.col("py")))
+    return pairs.select("point_id", "road_id", "road_class", F.hypot(F.col("cx") - F.col("px"), F.col("cy") - F.col("py")).alias("distance_m"),
+                        "length_m", F.array_max(reach).alias("farthest_m"))
+
+
 def table_roundtrip_job(spark: SparkSession, folder: str, table: str = "streetcanopy_cover_pieces") -> DataFrame:
     """Store the cover pieces as a named table twice (replace mode) and read it back."""
     pieces = land_use.cover_pieces_job(spark, folder)

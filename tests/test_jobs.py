@@ -9,7 +9,10 @@ import numpy as np
 import pytest
 
 from streetcanopy.functions import kernel
+from streetcanopy.functions.crs import parse_proj4
+from streetcanopy.operators import versions
 from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, trees
+from streetcanopy.schema import POINTS, ROADS, TREES, read_table
 
 
 def rows_of(df, key):
@@ -155,8 +158,8 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, small):
     got, want = rows_of(merged, key), rows_of(full, key)
     assert_same(got, want, key)
     again = refresh.refresh_index(spark, root, layers.roads, layers.points, layers.catalogue, refresh.CUTOFF)
-    second = rows_of(spark.read.parquet(f"{root}/version={again}").select(*cols), key)
-    assert second == got
+    assert again == 1
+    assert rows_of(versions.read(spark, root).select(*cols), key) == got
 
 
 def test_refresh_leaves_segments_without_geometry_unscored(spark, data_root, tmp_path):
@@ -187,6 +190,70 @@ def test_resurvey_refresh_equals_rebuild_on_merged_layer(spark, small):
     assert_same(rows_of(got, key), rows_of(want, key), key)
 
 
+def test_updates_leave_the_files_of_other_buckets(spark, tmp_path):
+    root = str(tmp_path)
+    versions.create(spark.range(1000).selectExpr("id", "0 AS v"), root, "id", buckets=16)
+    kept = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("written=0/*/*.parquet")}
+    assert len(kept) == 16
+    changed = spark.createDataFrame([(3,), (5000,)], "id long")
+
+    def merge(stored):
+        return stored.where("id <> 3").union(changed.selectExpr("id", "1"))
+
+    with pytest.raises(Exception, match="no_column"):
+        versions.update(spark, root, "id", changed, lambda stored: stored.select("no_column"))
+    assert versions.read(spark, root).where("v = 0").count() == 1000
+    assert versions.update(spark, root, "id", changed, merge) == 1
+    assert 1 <= len(list(tmp_path.glob("rows/written=1/bucket=*"))) <= 2
+    assert kept == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("written=0/*/*.parquet")}
+    assert sorted(map(tuple, versions.read(spark, root).where("v = 1").collect())) == [(3, 1), (5000, 1)]
+    assert versions.read(spark, root).count() == 1001 and versions.read(spark, root, 0).count() == 1000
+    assert versions.update(spark, root, "id", changed.limit(0), merge) == 1
+    gone = spark.range(1001).union(changed)
+    assert versions.update(spark, root, "id", gone, lambda stored: stored.limit(0)) == 2
+    assert versions.read(spark, root).count() == 0
+
+
+def test_same_delivery_again_writes_nothing(spark, small, tmp_path):
+    report = trees.tree_cover_resurvey_merge_job(spark, small, str(tmp_path)).collect()
+    layer = spark.read.parquet(f"{small}/tree_cover.parquet")
+    sheets = {r["map_sheet"]: r for r in report}
+    new = {r[0]: r[1] for r in layer.where("survey_year = 2018").groupBy("map_sheet").count().collect()}
+    old = {r[0]: r[1] for r in layer.where("survey_year = 2015").groupBy("map_sheet").count().collect()}
+    assert sheets.keys() == new.keys() | old.keys()
+    for sheet, r in sheets.items():
+        assert (r["n_before"], r["n_after"]) == (old.get(sheet, 0), new.get(sheet) or old[sheet])
+        assert (r["kept_year"], r["n_removed"]) == ((2018, old.get(sheet, 0)) if sheet in new else (2015, 0))
+    delivery = read_table(spark, small, "tree_cover").where("survey_year = 2018")
+    assert trees.merge_delivery(spark, str(tmp_path), delivery) == 1
+
+
+def test_overlap_areas_by_hand(spark):
+    """Two segments share an ID; trees cover a corner of one and touch none of the other."""
+    catalogue = {3067: parse_proj4(3067, "+proj=utm +zone=35 +ellps=GRS80 +units=m +no_defs")}
+
+    def road(y: float) -> tuple:
+        return ("LineString", [], [[(0.0, y), (100.0, y)]], [])
+
+    def box(x0: float, y0: float, x1: float, y1: float) -> tuple:
+        return ("Polygon", [], [], [[[(x0, y0), (x1, y0), (x1, y1), (x0, y1), (x0, y0)]]])
+
+    segments = [(7, "a", None, None, None, 3067, road(0.0)), (7, "b", None, None, None, 3067, road(1000.0)), (8, "c", None, None, None, 3067, None)]
+    cover = [(1, "s", None, 2018, 3067, box(10.0, 0.0, 60.0, 10.0)), (2, "s", None, 2018, 3067, box(0.0, 20.0, 100.0, 90.0))]
+    cover += [(3, "s", None, 2018, 3067, box(10.0, 30.0, 20.0, 40.0)), (4, "s", None, 2018, 3067, box(10.0, 31.0, 20.0, 40.0))]
+    layers = spark.createDataFrame(segments, ROADS), spark.createDataFrame([], POINTS), spark.createDataFrame(cover, TREES)
+    pieces = land_use.cover_pieces(land_use.piece_areas(layers[0], layers[2])).collect()
+    found = {r["trees"]: (str(r["area_piece"]), str(r["pct_in"])) for r in pieces}
+    assert found == {1: ("500.00", "5.7"), 2: ("1000.00", "11.4"), 3: ("0.00", "0.0")}
+    assert pieces[0]["buf_area"] == pytest.approx(8809.300637)
+    rows = land_use.full_green_index(*layers, catalogue, keep_treeless=True).collect()
+    found = sorted((r["street_name"], r["has_piece"], str(r["lu_area"]), str(r["lu_gvi"]), round(r["buf_area"] or 0, 3)) for r in rows)
+    assert found == [
+        ("a", True, "1500.00", "17.1", 8809.301), ("b", False, "0.00", "0.0", 8809.301),
+        ("b", True, "1500.00", "17.1", 8809.301), ("c", False, "0.00", "0.0", 0),
+    ]
+
+
 def test_cover_by_survey_year_adds_up_to_the_share(spark, small):
     by_year = reports.tree_cover_share_by_survey_year_job(spark, small).collect()
     years, area, pct = {}, {}, {}
