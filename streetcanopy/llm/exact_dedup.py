@@ -72,16 +72,20 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """One document of each group of equal texts, with all its columns.
 
     Documents are told apart by identifier and text together, as identifiers may be
-    null or repeated. Of rows that repeat both, one stays.
+    null or repeated. Of rows that repeat both, one stays. A null text counts as empty,
+    and an empty table gives an empty result. Whole documents are shuffled once at most.
     """
-    groups = copy_groups(docs, id_col, text_col, keep).select(F.col(id_col).alias("_id"), F.col("text_sha256").alias("_digest"), "kept")
-    marks = groups.groupBy("_id", "_digest").agg(F.max("kept").alias("_repeated"), F.count("*").alias("n")).where("not _repeated or n > 1")
-    marks = stored(marks.drop("n"), "copies")
+    def key(text_sha256: Column) -> Column:
+        return F.concat_ws(":", F.coalesce(F.col(id_col).cast("string"), F.lit("none")), text_sha256)
+
+    groups = copy_groups(docs, id_col, text_col, keep).groupBy(key(F.col("text_sha256")).alias("key"))
+    marks = stored(groups.agg(F.max("kept").alias("stays"), F.count("*").alias("n")).where("not stays or n > 1").drop("n"), "copies")
     text = ascii_lower(F.coalesce(F.col(text_col), F.lit("")))
-    rows = docs.withColumn("_sha256", F.sha2(text, 256))
-    marked = rows.join(marks, rows[id_col].eqNullSafe(marks["_id"]) & (rows["_sha256"] == marks["_digest"]), "left")
-    once = marked.where("_repeated").dropDuplicates(["_id", "_digest"])
-    return marked.where("_repeated is null").union(once).select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(key(F.sha2(text, 256)).alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(marks.where("not stays"), "key", "left_anti")
+    if not marks.where("stays").isEmpty():
+        rows = rows.dropDuplicates(["key"])
+    return rows.select("row.*")
 
 
 def copy_groups_job(spark: SparkSession, folder: str) -> DataFrame:

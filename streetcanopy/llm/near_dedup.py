@@ -7,10 +7,10 @@ stays. Two documents agree at a coordinate as often as their weighted Jaccard
 similarity, and one document needs about ``k log k`` darts, however long it is.
 
 Documents that agree on a whole band of coordinates are candidates. Within a band
-they are put in a random order and each is first compared with its next neighbours,
-which joins a group of copies with as many pairs as it has members and not their
-square. Where a band's bucket then still holds several classes, all its members of
-different classes are compared, block by block. Compared pairs are verified on their
+each is first compared with the one of smallest identifier. Copies mostly share that
+one in all bands, which joins a group of them with few pairs a member. Where a band's
+bucket of three or more then still holds several classes, all its members of different
+classes are compared, block by block. Compared pairs are verified on their
 whole shingle sets, and classes are the connected components of those that pass.
 """
 
@@ -203,6 +203,20 @@ def crossing_links(members: DataFrame, sets: DataFrame, classes: DataFrame, leas
     return found.distinct()
 
 
+def centre_pairs(members: DataFrame) -> DataFrame:
+    """Distinct pairs ``a < b`` of the smallest member of a bucket and each of the others."""
+    centres = members.groupBy("bucket").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last")
+    return members.join(centres.drop("last"), "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
+
+
+def centred_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Links as in ``similar_links``, found from the smallest member of every bucket."""
+    near = stored(similar_pairs(centre_pairs(members), sets, least), "similar")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").drop("n")
+    several = members.join(sizes, "bucket")
+    return near.union(stored(crossing_links(several, sets, components(near), least), "crossing"))
+
+
 def similar_links(members: DataFrame, sets: DataFrame, least: float, reach: int) -> DataFrame:
     """Verified pairs that connect all members (``bucket, id``) which share a bucket and are similar.
 
@@ -220,7 +234,6 @@ def near_classes(
     similarity: float = 0.8,
     bands: int = 20,
     rows: int = 4,
-    reach: int = 2,
 ) -> DataFrame:
     """``id, class_id, n_links`` for every document; a class is named by its smallest identifier.
 
@@ -236,7 +249,7 @@ def near_classes(
     nodes = members.where("id = keep_id").select("id").distinct()
     picked = signed.join(nodes, "id", "left_semi")
     buckets = picked.select("id", F.explode("bands").alias("bucket"))
-    links = similar_links(buckets, signed.select("id", "shingles").dropDuplicates(["id"]), similarity, reach)
+    links = centred_links(buckets, signed.select("id", "shingles").dropDuplicates(["id"]), similarity)
     classes = components(links).withColumnRenamed("id", "keep_id")
     counts = links.select(F.explode(F.array("a", "b")).alias("keep_id")).groupBy("keep_id").agg(F.count("*").alias("n_links"))
     known = nodes.withColumnRenamed("id", "keep_id").join(classes, "keep_id", "left").join(counts, "keep_id", "left")
@@ -250,7 +263,10 @@ def near_classes(
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One document of each class, the one with the smallest identifier, with all its columns."""
+    """One document of each class, the one with the smallest identifier, with all its columns.
+
+    Documents without an identifier or a word stay; rows that repeat an identifier stay or go together.
+    """
     gone = near_classes(docs, id_col, text_col).where(F.col("class_id") != F.col(id_col)).select(F.col(id_col).alias("_gone"))
     return docs.join(gone, docs[id_col] == gone["_gone"], "left_anti")
 

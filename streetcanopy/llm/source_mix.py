@@ -111,11 +111,13 @@ def plan_mix(
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: each document as often as the plan takes it, with all its columns.
 
-    Rows that repeat an identifier are one document and follow its first plan.
+    Rows that repeat an identifier are one document and follow its first plan. A null
+    source is a source of its own, and documents without words follow their source's rate.
     """
-    plan = plan_mix(docs, id_col, text_col, source_col).groupBy(F.col(id_col).alias("_of")).agg(F.max("copies").alias("_n"))
-    repeated = docs.join(plan.where("_n > 0"), docs[id_col].eqNullSafe(plan["_of"]))
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*[docs[c] for c in docs.columns])
+    plan = plan_mix(docs, id_col, text_col, source_col).groupBy(F.col(id_col).alias("of")).agg(F.max("copies").alias("copies"))
+    rows = docs.select(F.col(id_col).alias("id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    taken = rows.join(plan.where("copies > 0"), F.col("id").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def mix_job(spark: SparkSession, folder: str) -> DataFrame:
