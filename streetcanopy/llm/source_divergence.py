@@ -25,7 +25,7 @@ from streetcanopy.session import ship_package
 #: Bits of the filter that finds rows with a kept digest: 4 MB, however many there are.
 FILTER_BITS = 1 << 25
 #: Cells of the table of terms by sources that one task holds.
-TASK_CELLS = 4_000_000
+TASK_CELLS = 400_000
 _PARTS = 1_000_000_000
 
 
