@@ -21,6 +21,8 @@ Three passes, each a plain DataFrame step:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -35,6 +37,8 @@ from streetcanopy.session import ship_package
 RADIUS = 30.0
 ROAD_QUAD_SEGS = 8
 PAIR_CELL = 250.0
+#: Pairs of edges that a task compares at a time.
+EDGE_PAIRS = 1_000_000
 
 
 # ---------------------------------------------------------------------------
@@ -278,6 +282,40 @@ def _exact_pair(bedges: np.ndarray, tedges: np.ndarray) -> tuple[float, bool]:
     return 0.0, kernel.segments_touch(bedges, tedges)
 
 
+def _cuts(costs: np.ndarray, most: int) -> Iterator[slice]:
+    """Consecutive slices whose costs add up to about ``most``."""
+    total = np.cumsum(costs)
+    ends = np.searchsorted(total, np.arange(most, total[-1] + most, most)) + 1 if len(total) else []
+    start = 0
+    for end in np.unique(np.minimum(ends, len(costs))).astype(int).tolist():
+        yield slice(start, end)
+        start = end
+
+
+def _in_slices(measure, join, start: float, ia, ea, ib, eb, n: int, most: int = EDGE_PAIRS) -> np.ndarray:
+    """Combine ``measure`` over slices of the second side, so that few edge pairs are held at a time."""
+    out = np.full(n, start)
+    for part in _cuts(np.bincount(ia, minlength=n)[ib], most):
+        first, last = np.searchsorted(ia, [ib[part][0], ib[part][-1] + 1])
+        out = join(out, measure(ia[first:last], ea[first:last], ib[part], eb[part], n))
+    return out
+
+
+def _beside(ia: np.ndarray, ea: np.ndarray, ib: np.ndarray, eb: np.ndarray, n: int, margin: float, axis: int) -> np.ndarray:
+    """Which edges of the second side reach the range that their pair's first side spans along an axis."""
+    low, high = np.full(n, np.inf), np.full(n, -np.inf)
+    np.minimum.at(low, ia, np.minimum(ea[:, axis], ea[:, axis + 2]))
+    np.maximum.at(high, ia, np.maximum(ea[:, axis], ea[:, axis + 2]))
+    b = np.minimum(eb[:, axis], eb[:, axis + 2]), np.maximum(eb[:, axis], eb[:, axis + 2])
+    return (b[0] <= high[ib] + margin) & (b[1] >= low[ib] - margin)
+
+
+def _overlap_areas(ia, ea, ib, eb, n: int) -> np.ndarray:
+    """Overlap of both sides of every pair; only edges above, below or in the first side's range count."""
+    near = _beside(ia, ea, ib, eb, n, 0.0, 0)
+    return _in_slices(kernel.overlap_areas_oriented, np.add, 0.0, ia, ea, ib[near], eb[near], n)
+
+
 def _pair_batch(batch: pa.RecordBatch, radius: float, quad_segs: int, keep: list[str]) -> pa.RecordBatch:
     n = batch.num_rows
     inner = radius * np.cos(np.pi / (2 * quad_segs))
@@ -296,8 +334,10 @@ def _pair_batch(batch: pa.RecordBatch, radius: float, quad_segs: int, keep: list
             return e - np.column_stack([ox[idx], oy[idx], ox[idx], oy[idx]])
 
         la, lb, lc = shift(ia, ea), shift(ib, eb), shift(ic, ec)
-        area = kernel.overlap_areas_oriented(ia, la, ib, lb, n)
-        dist = kernel.segment_distances(ic, lc, ib, lb, n)
+        area = _overlap_areas(ia, la, ib, lb, n)
+        # edges beyond the buffer's box are farther from the centre line than the radius
+        near = _beside(ia, la, ib, lb, n, 1e-3, 0) & _beside(ia, la, ib, lb, n, 1e-3, 1)
+        dist = _in_slices(kernel.segment_distances, np.minimum, np.inf, ic, lc, ib[near], lb[near], n)
         inside = kernel.points_in_regions(ib, lb, np.zeros(n), np.zeros(n), n)
         clear_out = todo & (dist > radius + 1e-6) & ~inside
         clear_in = todo & ((dist < inner - 1e-6) | inside)
@@ -398,7 +438,7 @@ def region_overlaps(pairs: DataFrame) -> DataFrame:
                 def shift(idx, e):
                     return e - np.column_stack([ox[idx], oy[idx], ox[idx], oy[idx]])
 
-                areas = kernel.overlap_areas_oriented(ia, shift(ia, ea), ib, shift(ib, eb), n)
+                areas = _overlap_areas(ia, shift(ia, ea), ib, shift(ib, eb), n)
                 sa = np.concatenate([[0], np.cumsum(ca)])
                 sb = np.concatenate([[0], np.cumsum(cb)])
                 for i in np.nonzero(np.abs(areas) < 1e-6)[0]:
