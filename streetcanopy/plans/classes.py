@@ -6,9 +6,8 @@
   interpolated percentiles need are brought back.
 * Natural breaks (Jenks): the scores are binned into a bounded histogram by
   a grouped aggregate, and the dynamic programme that minimises the summed
-  within-class variance runs over the bins.  With 0.1-point bins on a
-  0-100 index the result matches Jenks on the raw values up to the bin
-  width, and the cost no longer depends on the number of roads.
+  within-class variance runs over the bins.  Bins at the breaks are then cut
+  finer until each break lies between two scores.
 """
 
 from __future__ import annotations
@@ -71,10 +70,18 @@ def exact_quantile_breaks(scored: DataFrame, k: int = 9, value: str = "gsv_gvi")
 # Natural breaks
 # ---------------------------------------------------------------------------
 
-def score_histogram(scored: DataFrame, width: float = 0.1, value: str = "gsv_gvi") -> DataFrame:
-    """Count, sum and sum of squares of scored values per bin of ``width`` (a grouped aggregate)."""
+def score_histogram(scored: DataFrame, width: float = 0.1, value: str = "gsv_gvi", finer: list[list[str]] | None = None,
+                    parts: int = 50) -> DataFrame:
+    """Count, sum, sum of squares and range of scored values per bin of ``width`` (a grouped aggregate).
+
+    ``finer`` names bins to cut into ``parts`` smaller ones, level by level.
+    """
     vals = scored_values(scored, value)
-    return vals.groupBy(F.floor(F.col("v") / width).cast("long").alias("bin")).agg(
+    key = F.floor(F.col("v") / width).cast("string")
+    for names in finer or []:
+        width /= parts
+        key = F.when(key.isin(names), F.concat_ws("/", key, F.floor(F.col("v") / width).cast("string"))).otherwise(key)
+    return vals.groupBy(key.alias("bin")).agg(
         F.count(F.lit(1)).alias("n"), F.sum("v").alias("s"), F.sum(F.col("v") * F.col("v")).alias("ss"),
         F.min("v").alias("lo"), F.max("v").alias("hi"))
 
@@ -108,17 +115,25 @@ def jenks_on_bins(n: np.ndarray, s: np.ndarray, ss: np.ndarray, k: int) -> list[
     return sorted(ends)
 
 
-def natural_breaks(scored: DataFrame, k: int = 9, width: float = 0.1, value: str = "gsv_gvi") -> list[float]:
-    """Upper bounds of ``k`` natural-breaks classes (the largest score in each class)."""
-    hist = score_histogram(scored, width, value)
-    rows = hist.orderBy("bin").collect()  # bounded: at most 100 / width + 1 bins for a 0-100 index
-    if not rows:
-        return []
-    n = np.array([r["n"] for r in rows], dtype=float)
-    s = np.array([r["s"] for r in rows], dtype=float)
-    ss = np.array([r["ss"] for r in rows], dtype=float)
-    ends = jenks_on_bins(n, s, ss, k)
-    return [float(rows[e]["hi"]) for e in ends]
+def natural_breaks(scored: DataFrame, k: int = 9, width: float = 0.1, value: str = "gsv_gvi", levels: int = 6) -> list[float]:
+    """Upper bounds of ``k`` natural-breaks classes (the largest score in each class).
+
+    A first pass finds the breaks between bins. The bins at each break are then cut
+    finer and the breaks placed anew, until every break lies between two single scores.
+    Few bins are cut, so the driver sees some thousands however many roads there are.
+    """
+    finer: list[list[str]] = []
+    while True:
+        rows = score_histogram(scored, width, value, finer).orderBy("lo").collect()
+        if not rows:
+            return []
+        n, s, ss = (np.array([r[c] for r in rows], dtype=float) for c in ("n", "s", "ss"))
+        ends = jenks_on_bins(n, s, ss, k)
+        beside = {e + d for e in ends[:-1] for d in (0, 1)} | {e - 1 for e in ends[:-1] if e}
+        wide = [rows[e]["bin"] for e in sorted(beside) if rows[e]["lo"] < rows[e]["hi"]]
+        if not wide or len(finer) == levels:
+            return [float(rows[e]["hi"]) for e in ends]
+        finer.append(wide)
 
 
 def classify_upper(scored: DataFrame, uppers: list[float], value: str = "gsv_gvi",

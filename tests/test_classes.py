@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from streetcanopy.plans import classes
 from streetcanopy.plans.classes import classify_upper, exact_quantile_breaks, natural_breaks
 
 
@@ -31,3 +33,11 @@ def test_natural_breaks_cover_all_scores(spark):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "road_id long, gsv_gvi double")
     uppers = natural_breaks(df, 3)
     assert uppers == [2.0, 42.0, 99.0]
+
+
+def test_natural_breaks_equal_those_of_the_single_scores(spark):
+    scores = np.random.default_rng(6).normal([20, 22, 50, 71], [1, 0.3, 9, 0.05], (80, 4)).ravel()
+    scored = spark.createDataFrame([(float(v),) for v in scores] + [(-1.0,), (None,)], "gsv_gvi double")
+    one = np.sort(scores)
+    exact = [one[e] for e in classes.jenks_on_bins(np.ones(len(one)), one, one * one, 5)]
+    assert classes.natural_breaks(scored, 5, width=2.0) == pytest.approx(exact, abs=1e-12)

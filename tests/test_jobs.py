@@ -7,12 +7,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql.functions import lit
 
 from streetcanopy.functions import kernel
 from streetcanopy.functions.crs import parse_proj4
 from streetcanopy.operators import versions
-from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, trees
-from streetcanopy.schema import POINTS, ROADS, TREES, read_table
+from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, tree_history, trees
+from streetcanopy.schema import GEOM, POINTS, ROADS, TREES, read_table
 
 
 def rows_of(df, key):
@@ -228,6 +229,30 @@ def test_same_delivery_again_writes_nothing(spark, small, tmp_path):
     assert trees.merge_delivery(spark, str(tmp_path), delivery) == 1
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_tree_history_equals_sql_and_gives_any_past_layer(spark, data_root, folder):
+    import duckdb
+
+    path = os.path.join(data_root, folder)
+    history = tree_history.tree_layer_history_job(spark, path).cache()
+    con = duckdb.connect()
+    for name in ("tree_deliveries", "tree_cover"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}/{name}.parquet')")
+    key = ["map_sheet", "tree_id", "valid_from"]
+    assert_same(rows_of(history, key), duck_rows(con, tree_history.TREE_LAYER_HISTORY_SQL, key), key)
+    latest = con.execute("""SELECT DISTINCT map_sheet, tree_id FROM tree_deliveries d WHERE tree_id IS NOT NULL AND delivered_at = (
+        SELECT max(delivered_at) FROM tree_deliveries WHERE map_sheet = d.map_sheet AND delivered_at <= '2018-03-01')""").fetchall()
+    then = tree_history.layer_at(history, lit("2018-03-01").cast("timestamp_ntz")).select("map_sheet", "tree_id")
+    assert sorted(map(tuple, then.collect())) == sorted(latest)
+    con.close()
+
+
+def test_other_geometry_than_polygons_is_an_error(spark):
+    point = spark.createDataFrame([(("Point", [(1.0, 2.0)], [], []),)], f"geom {GEOM.simpleString()}")
+    with pytest.raises(Exception, match="found a Point"):
+        point.select(trees.as_multipolygon(point["geom"])).collect()
+
+
 def test_overlap_areas_by_hand(spark):
     """Two segments share an ID; trees cover a corner of one and touch none of the other."""
     catalogue = {3067: parse_proj4(3067, "+proj=utm +zone=35 +ellps=GRS80 +units=m +no_defs")}
