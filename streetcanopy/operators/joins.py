@@ -6,11 +6,7 @@ exact predicate filters the candidates (Patel and DeWitt, SIGMOD 1996).
 Catalyst plans these as ordinary shuffled (or, when AQE measures a side to
 be small, broadcast) equi-joins: no Cartesian product or nested loop.
 
-Duplicates are avoided without a ``distinct``:
-
-* point joins put each point in exactly one cell, so a pair meets once;
-* box joins keep a pair only in the cell that holds the lower-left corner
-  of the two boxes' overlap (Dittrich and Seeger, ICDE 2000).
+Each point is put in exactly one cell, so a pair meets once and no ``distinct`` is needed.
 """
 
 from __future__ import annotations
@@ -68,37 +64,3 @@ def points_in_point_buffers(points: DataFrame, targets: DataFrame, radius: float
     joined = pts.join(tgt, ["_gx", "_gy"], "inner")
     hit = polygon_contains_offset(F.col(tx) - F.col(px), F.col(ty) - F.col(py), radius, quad_segs)
     return joined.where(hit).drop("_gx", "_gy")
-
-
-def box_join(left: DataFrame, right: DataFrame, cell: float, lbox: str = "lbox", rbox: str = "rbox") -> DataFrame:
-    """Pairs of rows whose boxes overlap or touch, each pair once.
-
-    Boxes are ``struct<min_x, min_y, max_x, max_y>`` columns; null boxes match
-    nothing.  Each side is copied to the cells its box covers; a pair is kept
-    in the cell holding the lower-left corner of the boxes' overlap.
-    """
-
-    def explode(df: DataFrame, box: str) -> DataFrame:
-        b = F.col(box)
-        return (
-            df.where(b.isNotNull())
-            .withColumn("_gx", F.explode(cell_range(b["min_x"], b["max_x"], cell)))
-            .withColumn("_gy", F.explode(cell_range(b["min_y"], b["max_y"], cell)))
-        )
-
-    lb, rb = F.col(lbox), F.col(rbox)
-    overlap = (
-        (lb["min_x"] <= rb["max_x"]) & (rb["min_x"] <= lb["max_x"])
-        & (lb["min_y"] <= rb["max_y"]) & (rb["min_y"] <= lb["max_y"])
-    )
-    owner = (cell_of(F.greatest(lb["min_x"], rb["min_x"]), cell) == F.col("_gx")) & (
-        cell_of(F.greatest(lb["min_y"], rb["min_y"]), cell) == F.col("_gy")
-    )
-    return explode(left, lbox).join(explode(right, rbox), ["_gx", "_gy"], "inner").where(overlap & owner).drop("_gx", "_gy")
-
-
-def expand_box(box: Column, d: float) -> Column:
-    return F.struct(
-        (box["min_x"] - d).alias("min_x"), (box["min_y"] - d).alias("min_y"),
-        (box["max_x"] + d).alias("max_x"), (box["max_y"] + d).alias("max_y"),
-    )
