@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from collections import Counter, defaultdict
 
 from streetcanopy.llm import exact_dedup, near_dedup, paragraph_dedup, substring_dedup
@@ -11,6 +12,11 @@ from streetcanopy.llm.components import components
 _ASCII_LOWER = {a: a + 32 for a in range(65, 91)}
 
 
+def _words(pick: random.Random, n: int) -> list[str]:
+    """Made-up words."""
+    return ["".join(pick.choices(["ba", "du", "ke", "li", "mo", "sa", "ti"], k=pick.randint(3, 5))) for _ in range(n)]
+
+
 def _components(links: set[tuple], nodes) -> dict:
     parent = {n: n for n in nodes}
 
@@ -101,20 +107,41 @@ def test_repeated_bytes_match_brute_force(corpus, rows):
     assert all(r.n_bytes - sum(s.end - s.start for s in r.spans) == len(r.rest) for r in found)
 
 
-def test_shared_passages_are_found_and_other_texts_left(corpus, rows):
-    first, need = {}, set()
+def test_shared_passages_are_found_whole_and_other_texts_left(corpus, rows):
+    """Every word of an exact passage of 50 words is in a range, and no document without one has a range."""
+    first, need = {}, defaultdict(set)
     for doc, text in sorted({(r[0], r[1] or "") for r in rows}):
         words = text.lower().split()
         for k in range(len(words) - 49):
             if first.setdefault(tuple(words[k : k + 50]), doc) < doc:
-                need.add(doc)
-    found = paragraph_dedup.repeated_paragraphs(corpus).collect()
-    assert {r.doc_id for r in found} == need
-    text = {r[0]: (r[1] or "").encode() for r in rows}
-    for r in found:
-        own = text[r.doc_id][r.start : r.end].decode().split()
-        assert len(own) == paragraph_dedup.WORDS
-        assert r.keep_id < r.doc_id
+                need[doc] |= set(range(k, k + 50))
+    found = defaultdict(set)
+    for r in paragraph_dedup.repeated_passages(corpus).collect():
+        assert r.keep_id < r.doc_id and not found[r.doc_id] & set(range(r.start - 1, r.end + 1))
+        found[r.doc_id] |= set(range(r.start, r.end))
+    assert found.keys() == need.keys()
+    assert all(need[doc] <= found[doc] for doc in need)
+
+
+def test_passages_with_changed_words_are_found_whole(spark):
+    """Made-up passages of 50 to 80 words, each pasted into two texts, the second time with one to three words changed."""
+    pick, texts, planted = random.Random(5), [], {}
+    for k in range(300):
+        passage, before = _words(pick, pick.randint(50, 80)), _words(pick, pick.randint(0, 60))
+        edited = list(passage)
+        for n in pick.sample(range(len(passage)), 1 + k % 3):
+            edited[n] = f"changed{n}"
+        texts.append((k, " ".join(_words(pick, 30) + passage + _words(pick, 30))))
+        texts.append((1000 + k, " ".join(before + edited + _words(pick, 40))))
+        planted[1000 + k] = (len(before), len(before) + len(passage))
+    found = defaultdict(set)
+    for r in paragraph_dedup.repeated_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect():
+        found[r.doc_id] |= set(range(r.start, r.end))
+    assert found.keys() <= planted.keys()
+    assert len(found) >= 0.9 * len(planted), len(found)
+    right = sum(len(found[d] & set(range(*planted[d]))) for d in planted)
+    assert right >= 0.9 * sum(end - start for start, end in planted.values()), right
+    assert sum(map(len, found.values())) - right <= 0.01 * right
 
 
 def test_bands_reach_the_asked_recall():
@@ -127,4 +154,4 @@ def test_empty_tables(nothing):
     assert exact_dedup.copy_groups(nothing).count() == 0
     assert near_dedup.near_classes(nothing).count() == 0
     assert substring_dedup.remove_repeats(nothing).count() == 0
-    assert paragraph_dedup.repeated_paragraphs(nothing).count() == 0
+    assert paragraph_dedup.repeated_passages(nothing).count() == 0
