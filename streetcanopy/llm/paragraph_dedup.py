@@ -31,7 +31,9 @@ from streetcanopy.session import ship_package
 
 WORDS, PASSAGE = 26, 50
 _SHINGLES = WORDS - SHINGLE + 1
-_REACH = PASSAGE - WORDS
+#: Two similar paragraphs may differ in their last five words, where the passage ends.
+_SURE = WORDS - 5
+_REACH = PASSAGE - _SURE
 #: Similarity of the shingles of two paragraphs that differ in one word.
 _ONE_CHANGE = (_SHINGLES - SHINGLE) / (_SHINGLES + SHINGLE)
 
@@ -92,8 +94,8 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
 
 
 def _words_around(words: np.ndarray, of: np.ndarray, at: np.ndarray) -> pa.Array:
-    """Two bytes for each word before and after the paragraphs that start ``at``, outwards; 0 beyond the text."""
-    place = at[:, None] + np.concatenate([np.arange(-1, -_REACH - 1, -1), np.arange(WORDS, WORDS + _REACH)])
+    """Two bytes for each word before and after the sure part of the paragraphs that start ``at``, outwards; 0 beyond the text."""
+    place = at[:, None] + np.concatenate([np.arange(-1, -_REACH - 1, -1), np.arange(_SURE, _SURE + _REACH)])
     inside = (place >= 0) & (place < len(words))
     place = np.where(inside, place, 0)
     inside &= of[place] == of[at][:, None]
@@ -146,7 +148,7 @@ def _extend(similarity: float):
             own, kept = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u2").reshape(-1, 2, _REACH) for c in ("own", "kept"))
             before, after = (common_reach(own[:, k], kept[:, k], similarity) for k in (0, 1))
             start = batch["start"].to_numpy()
-            columns = [batch["doc"], pa.array(start - before), pa.array(start + WORDS + after), batch["keep_doc"]]
+            columns = [batch["doc"], pa.array(start - before), pa.array(start + _SURE + after), batch["keep_doc"]]
             yield pa.RecordBatch.from_arrays(columns, ["doc", "start", "end", "keep_doc"])
 
     return extend
@@ -155,7 +157,7 @@ def _extend(similarity: float):
 def to_passage_ends(gone: DataFrame, paragraphs: DataFrame, similarity: float) -> DataFrame:
     """Ranges ``doc, start, end, keep_doc`` that reach from the outer paragraphs of each passage to its ends."""
     order = Window.partitionBy("doc").orderBy("start")
-    inner = (F.col("start") - F.lag("start").over(order) <= WORDS) & (F.lead("start").over(order) - F.col("start") <= WORDS)
+    inner = (F.col("start") - F.lag("start").over(order) <= _SURE) & (F.lead("start").over(order) - F.col("start") <= _SURE)
     outer = gone.withColumn("inner", F.coalesce(inner, F.lit(False))).where("not inner").drop("inner")
     places = F.array(F.struct("doc", "start"), F.struct(F.col("keep_doc").alias("doc"), F.col("keep_start").alias("start")))
     asked = outer.select("doc", "start", "keep_doc", F.posexplode(places).alias("side", "id"))
@@ -206,7 +208,7 @@ def repeated_passages(
     kept = merged_runs(stored(leaves.distinct(), "paragraph-classes"), "smallest").where("id.doc <> keep_id.doc")
     gone = stored(kept.select("id.*", F.col("keep_id.doc").alias("keep_doc"), F.col("keep_id.start").alias("keep_start")), "repeated")
 
-    ranges = gone.select("doc", "start", (F.col("start") + WORDS).alias("end"), "keep_doc")
+    ranges = gone.select("doc", "start", (F.col("start") + _SURE).alias("end"), "keep_doc")
     passages = joined_ranges(ranges.union(to_passage_ends(gone, paragraphs, similarity))).where(F.col("end") - F.col("start") >= shortest)
     return passages.select(F.col("doc").alias(id_col), "start", "end", F.col("keep_doc").alias("keep_id"))
 
