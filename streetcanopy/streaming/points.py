@@ -27,14 +27,22 @@ from streetcanopy.session import run_scratch
 from streetcanopy.sources.layers import distinct_roads, load_layers, metric_points, network_srid
 
 
+#: Bytes of waiting files that one micro-batch takes.
+BATCH_BYTES = 1 << 30
+
+
 def point_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Scored points arriving as Parquet files under ``path``, read against the declared schema.
 
-    ``path`` is a folder that receives files, or a glob naming them.
+    ``path`` is a folder that receives files, or a glob naming them. Micro-batches are cut by
+    size, so a backlog of many small files is not published once for each, unless a number of
+    files is given.
     """
     reader = spark.readStream.schema(POINTS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", str(BATCH_BYTES))
     return reader.parquet(path)
 
 
@@ -99,7 +107,7 @@ def street_view_index_stream_job(spark: SparkSession, folder: str, stream_path:
     """Street-view index built by streaming the points table (or ``stream_path``) in arrival order."""
     layers = load_layers(spark, folder, points=False, trees=False)
     base = out or run_scratch(spark, "street_view_index_stream")
-    src = point_stream(spark, stream_path or stored_points(folder), 1)
+    src = point_stream(spark, stream_path or stored_points(folder))
     published = street_view_index_stream(spark, layers.roads, layers.catalogue, src, base, f"{base}/_checkpoint")
     return spark.read.parquet(published).select(*OUTPUT_COLUMNS)
 
@@ -139,7 +147,7 @@ def landed_points(spark: SparkSession, landed: str, arrivals: str) -> DataFrame:
 def points_ingest_stream_job(spark: SparkSession, folder: str, stream_path: str | None = None,
                              out: str | None = None) -> DataFrame:
     base = out or run_scratch(spark, "points_ingest_stream")
-    src = point_stream(spark, stream_path or stored_points(folder), 1)
+    src = point_stream(spark, stream_path or stored_points(folder))
     landed, arrivals = land_points(src, base)
     return landed_points(spark, landed, arrivals).select(*LANDED_COLUMNS, "n_copies")
 
@@ -179,7 +187,7 @@ def monthly_stream(points: DataFrame, out: str, checkpoint: str) -> str:
 def gvi_monthly_stream_job(spark: SparkSession, folder: str, stream_path: str | None = None,
                            out: str | None = None) -> DataFrame:
     base = out or run_scratch(spark, "gvi_monthly_stream")
-    src = point_stream(spark, stream_path or stored_points(folder), 1)
+    src = point_stream(spark, stream_path or stored_points(folder))
     published = monthly_stream(src, base, f"{base}/_checkpoint")
     return spark.read.parquet(published).select(*MONTHLY_COLUMNS)
 

@@ -89,3 +89,11 @@ def test_points_land_once_with_copy_counts(spark, arrivals):
     counts = {r["point_id"]: r["n_copies"] for r in table.collect()}
     assert table.count() == len(counts) == 4
     assert counts == {10: 4, 11: 1, 12: 1, 19: 2}
+
+
+def test_backlog_of_small_files_is_taken_at_once(spark, arrivals):
+    folder, out = arrivals
+    for k, row in enumerate(POINT_ROWS[:4]):
+        drop_file(spark, folder, f"part-{k}.parquet", [row])
+    S.points_ingest_stream_job(spark, folder, stream_path=folder, out=out)
+    assert len([name for name in os.listdir(os.path.join(out, "arrivals")) if name.startswith("batch_id=")]) == 1
