@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,6 +84,9 @@ def street_view_index_stream(spark: SparkSession, roads: DataFrame, catalogue: d
     matches all fall in the batch that first delivers it), sums scores per
     road into ``out/partials/batch_id=N`` and republishes
     ``out/road_scores`` from all partials.  Returns the published path.
+
+    A micro-batch is kept while it is used, as each further pass over it would
+    read the files and update the stream's state once more.
     """
     srid = network_srid(roads, catalogue)
     rd = distinct_roads(roads)
@@ -90,11 +94,13 @@ def street_view_index_stream(spark: SparkSession, roads: DataFrame, catalogue: d
     published = f"{out}/road_scores"
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        pts = metric_points(df, catalogue, srid)
+        new = df.select("point_id", "srid", "geom", "Gvi_Mean").persist(StorageLevel.DISK_ONLY)
+        pts = metric_points(new, catalogue, srid)
         pairs = point_road_matches(rd, pts, point_cols=("Gvi_Mean",))
         v = clean_score()
         partial = pairs.groupBy("road_id").agg(F.sum(v).alias("s"), F.count(v).alias("n"))
         partial.write.mode("overwrite").parquet(f"{partial_root}/batch_id={batch_id}")
+        new.unpersist()
         partials = spark.read.parquet(partial_root).where(F.col("batch_id") <= batch_id)
         road_scores(rd, partials).write.mode("overwrite").parquet(published)
 

@@ -97,3 +97,18 @@ def test_backlog_of_small_files_is_taken_at_once(spark, arrivals):
         drop_file(spark, folder, f"part-{k}.parquet", [row])
     S.points_ingest_stream_job(spark, folder, stream_path=folder, out=out)
     assert len([name for name in os.listdir(os.path.join(out, "arrivals")) if name.startswith("batch_id=")]) == 1
+
+
+def test_each_micro_batch_is_kept_while_it_is_scored(spark, arrivals, monkeypatch):
+    folder, out = arrivals
+    drop_file(spark, folder, "part-0.parquet", POINT_ROWS[:5])
+    kept, convert = [], S.metric_points
+
+    def watched(points, *rest):
+        kept.append(points.storageLevel.useDisk)
+        return convert(points, *rest)
+
+    monkeypatch.setattr(S, "metric_points", watched)
+    roads = spark.createDataFrame(ROAD_ROWS, ROADS)
+    S.street_view_index_stream(spark, roads, CATALOGUE, S.point_stream(spark, folder), out, os.path.join(out, "_checkpoint"))
+    assert kept == [True]
