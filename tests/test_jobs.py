@@ -7,13 +7,14 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql.functions import lit
+from pyspark.sql.functions import count, lit, spark_partition_id
 
-from streetcanopy.functions import kernel
+from streetcanopy.functions import crs, kernel
 from streetcanopy.functions.crs import parse_proj4
 from streetcanopy.operators import versions
 from streetcanopy.plans import land_use, points, refresh, reports, roads, street_view, tree_history, trees
 from streetcanopy.schema import GEOM, POINTS, ROADS, TREES, read_table
+from streetcanopy.sources.layers import load_layers, metric_trees
 
 
 def rows_of(df, key):
@@ -289,3 +290,28 @@ def test_cover_by_survey_year_adds_up_to_the_share(spark, small):
     assert all(sorted(y) == [2015, 2018] for y in years.values())
     share = {(r.buffer, round(r.buf_area, 3)): r for r in land_use.tree_cover_share_job(spark, small).collect()}
     assert {k: (r.lu_area, r.lu_gvi) for k, r in share.items()} == {k: (area[k], pct[k]) for k in area}
+
+
+def test_a_layer_in_one_row_group_is_worked_on_by_several_tasks(spark, small):
+    layers = load_layers(spark, small, points=False)
+    stored = layers.trees.coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    try:
+        converted = metric_trees(stored, layers.catalogue, 3067).withColumn("task", spark_partition_id())
+        tasks = {r.task: r.n for r in converted.groupBy("task").agg(count("*").alias("n")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.minPartitionSize")
+    assert sum(tasks.values()) == stored.count()
+    assert len(tasks) > 1
+
+
+def test_repair_looks_up_coordinate_systems_before_any_polygon_is_judged(spark, small, monkeypatch):
+    plans, look_up = [], crs.layer_srids
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().toString())
+        return look_up(df, *args)
+
+    monkeypatch.setattr(crs, "layer_srids", noted)
+    trees.repaired_layer(load_layers(spark, small, points=False))
+    assert plans and not any("MapInArrow" in plan for plan in plans)
