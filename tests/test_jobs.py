@@ -315,3 +315,19 @@ def test_repair_looks_up_coordinate_systems_before_any_polygon_is_judged(spark,
     monkeypatch.setattr(crs, "layer_srids", noted)
     trees.repaired_layer(load_layers(spark, small, points=False))
     assert plans and not any("MapInArrow" in plan for plan in plans)
+
+
+def test_resurvey_refresh_measures_each_tree_once(spark, small, tmp_path, monkeypatch):
+    layers = load_layers(spark, small)
+    stored, delivery = (layers.trees.where(f"survey_year = {year}") for year in (2015, 2018))
+    index = land_use.full_green_index(layers.roads, layers.points, stored, layers.catalogue)
+    versions.create(refresh.stored_rows(index), str(tmp_path), "road_id")
+    measured, measure = [], land_use.piece_areas
+
+    def noted(roads, trees_metric, *args, **kwargs):
+        measured.extend(r.tree_id for r in trees_metric.select("tree_id").collect())
+        return measure(roads, trees_metric, *args, **kwargs)
+
+    monkeypatch.setattr(land_use, "piece_areas", noted)
+    refresh.refresh_after_resurvey(spark, str(tmp_path), layers.roads, layers.points, stored, delivery, layers.catalogue)
+    assert len(measured) == len(set(measured)) == layers.trees.count()
