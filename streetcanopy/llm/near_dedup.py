@@ -7,11 +7,12 @@ stays. Two documents agree at a coordinate as often as their weighted Jaccard
 similarity, and one document needs about ``k log k`` darts, however long it is.
 
 Documents that agree on a whole band of coordinates are candidates. Within a band
-each is first compared with the one of smallest identifier. Copies mostly share that
-one in all bands, which joins a group of them with few pairs a member. Where a band's
-bucket of three or more then still holds several classes, all its members of different
-classes are compared, block by block. Compared pairs are verified on their
-whole shingle sets, and classes are the connected components of those that pass.
+each is compared with the one of smallest identifier: first with the smallest of all
+bands, which joins most of a group of copies with one pair a member, then with those
+that are still in another class. Where a band's bucket of three or more then still holds
+several classes, all its members of different classes are compared, block by block, and
+as many links are kept as connect those that are similar. Compared pairs are verified on
+their whole shingle sets, and classes are the connected components of those that pass.
 """
 
 from __future__ import annotations
@@ -165,12 +166,32 @@ def common_counts(elements: np.ndarray, owner: np.ndarray, left: np.ndarray, rig
     return counts
 
 
+def joining_links(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Numbers of as few of the links between ``left`` and ``right`` as connect all that the links connect."""
+    names, ends = np.unique(np.concatenate([left, right]), return_inverse=True)
+    a, b = ends[: len(left)], ends[len(left) :]
+    link = np.full((len(names), len(names)), -1, np.int32)
+    link[a, b] = link[b, a] = np.arange(len(left))
+    reached, kept = np.zeros(len(names), bool), []
+    for first in range(len(names)):
+        waiting = [] if reached[first] else [first]
+        reached[first] = True
+        while waiting:
+            row = link[waiting.pop()]
+            new = np.flatnonzero((row >= 0) & ~reached)
+            reached[new] = True
+            kept.append(row[new])
+            waiting.extend(new.tolist())
+    return np.sort(np.concatenate(kept)) if kept else np.zeros(0, np.int32)
+
+
 def crossing_links(members: DataFrame, sets: DataFrame, classes: DataFrame, least: float, block: int = 1000) -> DataFrame:
-    """Similar pairs ``a < b`` that share a bucket and are in different ``classes``.
+    """Similar pairs ``a < b`` that share a bucket and connect different ``classes``.
 
     Only buckets that hold several classes are looked at. Their members are dealt to
     blocks, and every two blocks of a bucket meet in one group, so each pair is
-    compared however many members a bucket has.
+    compared however many members a bucket has. Of the similar pairs in a group, those
+    between classes that others connect already are left out.
     """
     id_type = members.schema["id"].dataType.simpleString()
     placed = members.join(classes, "id", "left").select("bucket", "id", F.coalesce("class_id", "id").alias("class_id"))
@@ -195,6 +216,8 @@ def crossing_links(members: DataFrame, sets: DataFrame, classes: DataFrame, leas
         close = shared >= least * (sizes[left][:, None] + sizes[right] - shared)
         x, y = np.nonzero(close & (of[left][:, None] != of[right]))
         x, y = left[x], right[y]
+        kept = joining_links(of[x], of[y])
+        x, y = x[kept], y[kept]
         swap = ids[x] > ids[y]
         low, high = np.where(swap, y, x), np.where(swap, x, y)
         return pa.table({"a": table["id"].take(pa.array(low)), "b": table["id"].take(pa.array(high))})
@@ -209,9 +232,20 @@ def centre_pairs(members: DataFrame) -> DataFrame:
     return members.join(centres.drop("last"), "bucket").where("id > a").select("a", F.col("id").alias("b")).distinct()
 
 
+def apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose two members are not in one of the ``classes`` (``id, class_id``)."""
+    of_a = classes.select(F.col("id").alias("a"), F.col("class_id").alias("class_a"))
+    of_b = classes.select(F.col("id").alias("b"), F.col("class_id").alias("class_b"))
+    return pairs.join(of_a, "a", "left").join(of_b, "b", "left").where("class_a is null or class_b is null or class_a <> class_b").select("a", "b")
+
+
 def centred_links(members: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     """Links as in ``similar_links``, found from the smallest member of every bucket."""
-    near = stored(similar_pairs(centre_pairs(members), sets, least), "similar")
+    centres = F.sort_array(F.collect_set("a")).alias("centres")
+    near_to = stored(centre_pairs(members).groupBy("b").agg(centres), "centres")
+    first = stored(similar_pairs(near_to.select(F.col("centres")[0].alias("a"), "b"), sets, least), "similar")
+    others = near_to.where("size(centres) > 1").select(F.explode(F.expr("slice(centres, 2, size(centres))")).alias("a"), "b")
+    near = first.union(stored(similar_pairs(apart(others, components(first)), sets, least), "similar"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 2").drop("n")
     several = members.join(sizes, "bucket")
     return near.union(stored(crossing_links(several, sets, components(near), least), "crossing"))

@@ -92,6 +92,17 @@ def test_similar_pair_is_found_in_a_crowd_of_less_similar_texts(spark):
     assert sorted(map(tuple, found.collect())) == [(7, 211), (30, 31)]
 
 
+def test_links_between_similar_texts_grow_with_their_number(spark):
+    """Every two of 120 sets are similar, and they share two buckets."""
+    sets = spark.createDataFrame([(k, [*range(95), 1000 + k]) for k in range(120)], "id long, shingles array<int>")
+    members = sets.selectExpr("id", "explode(array(5L, 6L)) as bucket")
+    alone = spark.createDataFrame([], "id long, class_id long")
+    for links in (near_dedup.crossing_links(members, sets, alone, 0.8), near_dedup.centred_links(members, sets, 0.8)):
+        found = [tuple(r) for r in links.collect()]
+        assert _components(found, range(120)) == dict.fromkeys(range(120), 0)
+        assert len(found) < 2 * 120
+
+
 def test_repeated_bytes_match_brute_force(corpus, rows):
     first, want = {}, {}
     for doc, text in sorted({(r[0], r[1] or "") for r in rows}):
