@@ -52,3 +52,18 @@ def test_outline_of_a_bent_buffer_has_few_edges():
     assert len(edges) < 250
     x0, y0, x1, y1 = edges.T
     assert -np.sum((x1 - x0) * (y0 + y1)) / 2 == pytest.approx(area)
+
+
+def test_many_regions_are_swept_like_single_ones():
+    pick = np.random.default_rng(6)
+    roads = [[np.cumsum(pick.uniform(-60, 60, (pick.integers(3, 7), 2)), 0) + [385_000, 6_672_000]] for _ in range(60)]
+    roads[7] = []
+    shapes = [[kernel.line_buffer_pieces(road, 30.0, 8)] for road in roads]
+    swept = many.sweep_rings([[[p] for p in pieces] for [pieces] in shapes])
+    for road, area, polygons, side in zip(roads, swept.areas(), swept.all_polygons(), overlay.road_sides(roads)):
+        wanted, _, line = overlay.road_side(road)
+        assert side[0] == (None if wanted is None else pytest.approx(wanted)) and np.array_equal(side[2], line)
+        assert area == pytest.approx(wanted or 0.0)
+        assert kernel.valid_topology(polygons)[0] == pytest.approx(area) and not kernel.fast_validity(polygons)
+        x0, y0, x1, y1 = (side[1] - np.tile([385_000, 6_672_000], 2)).T
+        assert -np.sum((x1 - x0) * (y0 + y1)) / 2 == pytest.approx(area)
