@@ -60,3 +60,13 @@ def test_slices_give_the_same_areas():
     assert np.allclose(overlay._overlap_areas(ia, ea, ib, eb, 30), whole)
     exact = [kernel.Sweep([], [0, 1], edges=[ea[ia == k], eb[ib == k]]).area() for k in range(30)]
     assert np.allclose(whole, exact, atol=1e-6)
+
+
+def test_buffers_of_straight_roads_are_drawn_where_they_are_needed():
+    starts = np.random.default_rng(8).uniform(-60, 60, (40, 2)) + [385_000, 6_672_000]
+    tree = np.array([(0, 0), (25, 0), (25, 10), (0, 10), (0, 0)]) + [385_000, 6_672_000]
+    batch = regions(tree, [np.stack([s, s + [40, 15]]) for s in starts])
+    bare = batch.set_column(1, "bedges", pa.array([[]] * 40, pa.list_(pa.float64())))
+    wanted, found = (overlay._pair_batch(b, 30.0, 8, ["road"]) for b in (batch, bare))
+    assert found["meets"].to_pylist() == wanted["meets"].to_pylist() and 0 < sum(found["meets"].to_pylist()) < 40
+    assert found["overlap_area"].to_pylist() == pytest.approx(wanted["overlap_area"].to_pylist())
